@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pooltrace import session
 from pooltrace import functions as fx
+from pooltrace.operators import analytics, graph, merge, polls
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import memstats as ms
 from pooltrace.operators import traces as tr
@@ -104,7 +106,7 @@ def shred_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten dumps to gzip JSON lines and return the transactions read back."""
     out = session.work_path(spark, "shredded")
     mempool_plan.write_shredded(mempool_plan.shred_records(_envelopes(spark, data_dir)), out)
-    schema = SHREDDED_TX.add("snapshot_date", "string")
+    schema = T.StructType(SHREDDED_TX.fields + [T.StructField("snapshot_date", T.StringType())])
     back = spark.read.schema(schema).json(f"{out}/kind={mempool_plan.TRANSACTION_KIND}")
     return back.select(
         "hash",
@@ -340,3 +342,181 @@ def project_memstats_rpc(spark: SparkSession, data_dir: str) -> DataFrame:
 def memstats_from_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memstats rows built from captured responses, one per second."""
     return ms.memstats_from_polls(project_memstats_rpc(spark, data_dir))
+
+
+# --- captured polls ----------------------------------------------------------
+
+
+def build_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump envelopes from captured pool polls."""
+    return polls.build_envelopes(load(spark, data_dir, "txpool_polls"))
+
+
+def append_daily_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append envelopes to daily dump folders; report lines and errors per day."""
+    out = session.work_path(spark, "daily-dumps")
+    polls.append_daily_dumps(build_envelopes(spark, data_dir), out)
+    written = spark.read.schema("value string, dump_date date").text(out)
+    return written.groupBy("dump_date").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.get_json_object("value", "$.error").isNotNull()).alias("n_errors"),
+    )
+
+
+def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly polling health."""
+    return polls.poll_health(load(spark, data_dir, "txpool_polls"))
+
+
+# --- reports -----------------------------------------------------------------
+
+
+def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct transactions and senders per day."""
+    return analytics.approx_daily_distincts(typed_transactions(spark, data_dir))
+
+
+def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched daily fee quantiles."""
+    return analytics.approx_fee_quantiles(typed_transactions(spark, data_dir))
+
+
+def approx_delegate_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delegation targets with at least 1 % of authorization rows."""
+    return analytics.delegate_heavy_hitters(build_authorizations_table(spark, data_dir))
+
+
+def authorization_chain_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authorization tuples by chain-id scope."""
+    return analytics.authorization_chain_scope(build_authorizations_table(spark, data_dir))
+
+
+def delegate_target_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delegation targets by distinct tuples, transactions and senders."""
+    return analytics.delegate_target_popularity(
+        analytics.authorizations_with_sender(typed_transactions(spark, data_dir))
+    )
+
+
+def delegation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of addresses linked by delegations."""
+    session.shared_dir(spark)
+    pairs = analytics.authorizations_with_sender(typed_transactions(spark, data_dir))
+    edges = pairs.filter(F.col("from_address").isNotNull() & F.col("address").isNotNull()).select(
+        F.lower("from_address").alias("src"), F.lower("address").alias("dst")
+    )
+    components = graph.connected_components(edges.distinct())
+    return components.select(
+        F.col("vertex").alias("address"), "component_id", "component_size"
+    )
+
+
+def set_code_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily share of set-code observations and transactions."""
+    return analytics.set_code_daily_share(typed_transactions(spark, data_dir))
+
+
+def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten senders per day."""
+    return analytics.heavy_senders(typed_transactions(spark, data_dir))
+
+
+def tx_residency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each transaction stayed in the pool."""
+    return analytics.tx_residency(typed_transactions(spark, data_dir))
+
+
+def queued_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued transactions later seen pending, with the wait."""
+    return analytics.queued_promotions(typed_transactions(spark, data_dir))
+
+
+def replacement_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender/nonce pairs seen with several hashes, with the fee bump."""
+    return analytics.replacement_events(typed_transactions(spark, data_dir))
+
+
+def hex_decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write undecodable hex fields to a quarantine table; return it read back."""
+    out = session.work_path(spark, "quarantine")
+    failures = analytics.hex_decode_failures(_shredded(spark, data_dir))
+    writers.replace_table(failures, f"{out}/hex_decode_failures")
+    return spark.read.parquet(f"{out}/hex_decode_failures")
+
+
+def merge_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert each day's observations into one current row per hash."""
+    out = session.work_path(spark, "latest-transactions")
+    return merge_daily_loads(spark, typed_transactions(spark, data_dir), out)
+
+
+def merge_daily_loads(spark: SparkSession, txs: DataFrame, out: str) -> DataFrame:
+    """Apply one load per snapshot date to a stored table, each version written anew.
+
+    The list of dates is small (one entry per day) and is the only thing the
+    driver sees.  Each load reads the stored version, merges and writes the next
+    version, so a failed run can resume from the last written version.
+    """
+    days = [r[0] for r in txs.select("snapshot_date").distinct().collect() if r[0] is not None]
+    stored = spark.createDataFrame([], _latest_schema())
+    for i, day in enumerate(sorted(days)):
+        load_rows = merge.latest_candidates(txs.filter(F.col("snapshot_date") == F.lit(day)))
+        path = f"{out}/v{i:05d}"
+        merge.merge_latest(stored, load_rows).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+    return stored.select(*merge.LATEST_COLUMNS)
+
+
+def _latest_schema():
+    return T.StructType(
+        [
+            T.StructField("tx_hash", T.StringType()),
+            T.StructField("first_seen", T.TimestampType()),
+            T.StructField("last_seen", T.TimestampType()),
+            T.StructField("last_pool_status", T.StringType()),
+            T.StructField("from_address", T.StringType()),
+            T.StructField("nonce", T.LongType()),
+            T.StructField("tx_type", T.IntegerType()),
+            T.StructField("max_fee_per_gas", T.LongType()),
+            T.StructField("original_source_file", T.StringType()),
+        ]
+    )
+
+
+def pool_size_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute pool size from snapshot summaries."""
+    return analytics.pool_size_series(type_snapshots(spark, data_dir))
+
+
+def invalidation_rate_vs_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute discard events next to the pool size."""
+    return analytics.invalidation_rate_vs_pool(
+        trace_metrics_summary(spark, data_dir), pool_size_series(spark, data_dir)
+    )
+
+
+def rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes where a rejection metric is far above its usual level."""
+    return analytics.rejection_spikes(trace_metrics_summary(spark, data_dir))
+
+
+def memory_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly roll-up of the memory series."""
+    return analytics.memory_hourly(memstats_plan.memstats_table(_node_lines(spark, data_dir)))
+
+
+def memory_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocation trend per memory log file."""
+    return analytics.memory_trend_fit(memstats_plan.valid_samples(_node_lines(spark, data_dir)))
+
+
+def memory_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocated-memory forecast for the coming hours."""
+    return analytics.memory_forecast(memstats_plan.memstats_table(_node_lines(spark, data_dir)))
+
+
+def memory_vs_pool_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each memory sample with the latest snapshot within a minute before it."""
+    return analytics.memory_vs_pool_asof(
+        memstats_plan.memstats_table(_node_lines(spark, data_dir)), type_snapshots(spark, data_dir)
+    )
