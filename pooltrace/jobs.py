@@ -520,3 +520,39 @@ def memory_vs_pool_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.memory_vs_pool_asof(
         memstats_plan.memstats_table(_node_lines(spark, data_dir)), type_snapshots(spark, data_dir)
     )
+
+
+STAGES = [
+    "dump_lines_skipped",
+    "envelopes",
+    "dump_transactions",
+    "snapshots",
+    "transactions",
+    "type4_transactions",
+    "authorizations",
+    "geth_metrics",
+    "geth_metrics_summary",
+    "memstats_valid_records",
+    "memstats",
+]
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three flows' writing jobs and report the rows of every stage.
+
+    Counts are gathered with observations during the writes; the eleven
+    numbers are the only values brought to the driver.
+    """
+    out = session.work_path(spark, "stage-counts")
+    counts: dict[str, int] = {}
+    staged = mempool_plan.shred_to_staging(load(spark, data_dir, "dump_lines"), f"{out}/shredded")
+    counts.update({k: v for k, v in staged.items() if k in STAGES})
+    counts.update(
+        mempool_plan.build_mempool_tables(
+            _shredded(spark, data_dir), _summaries(spark, data_dir), f"{out}/mempool"
+        )
+    )
+    counts.update(traces_plan.build_trace_metrics(_node_lines(spark, data_dir), f"{out}/traces"))
+    counts.update(memstats_plan.build_memstats(_node_lines(spark, data_dir), f"{out}/memstats"))
+    rows = [(stage, int(counts.get(stage, 0))) for stage in STAGES]
+    return spark.createDataFrame(rows, "stage string, n_rows bigint")

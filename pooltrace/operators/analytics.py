@@ -75,7 +75,7 @@ def delegate_heavy_hitters(authorizations: DataFrame, share: float = 0.01) -> Da
 def authorization_chain_scope(authorizations: DataFrame) -> DataFrame:
     """Tuples and transactions per authorization chain id, with the tuple share."""
     per_chain = authorizations.groupBy("auth_chain_id").agg(
-        F.count_distinct("tx_hash", "auth_index").alias("n_tuples"),
+        F.count_distinct(F.struct("tx_hash", "auth_index")).alias("n_tuples"),
         F.count_distinct("tx_hash").alias("n_txs"),
     )
     # One row per distinct chain id: a small result, so a global window is cheap.
@@ -114,7 +114,7 @@ def authorizations_with_sender(txs: DataFrame) -> DataFrame:
 def delegate_target_popularity(auth_senders: DataFrame) -> DataFrame:
     """Per delegation target: distinct tuples, transactions, senders and first sighting."""
     return auth_senders.groupBy(F.lower("address").alias("address")).agg(
-        F.count_distinct("tx_hash", "auth_index").alias("n_tuples"),
+        F.count_distinct(F.struct("tx_hash", "auth_index")).alias("n_tuples"),
         F.count_distinct("tx_hash").alias("n_txs"),
         F.count_distinct(F.lower("from_address")).alias("n_senders"),
         F.min("snapshot_timestamp").alias("first_seen"),

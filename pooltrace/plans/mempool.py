@@ -13,7 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrace.functions import date_from_file_name, is_json_object, variant_field
+from pooltrace.functions import (
+    date_from_file_name,
+    decode_hex_int,
+    is_json_object,
+    iso_instant,
+    utc_date,
+    variant_field,
+)
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import transactions as txn
 from pooltrace.schemas import (
@@ -66,6 +73,29 @@ def shred_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def line_snapshots(envelopes: DataFrame) -> DataFrame:
+    """One snapshot row per envelope, counting the set-code objects of that line.
+
+    The count is taken over the line's own transaction objects inside the
+    row, so it needs no shuffle and repeated lines never add to each other.
+    """
+    pooled = env.with_pool(envelopes)
+    objects = F.concat(*[_group_objects(g) for g in env.POOL_GROUPS])
+
+    def is_set_code(record):
+        return decode_hex_int(variant_field(record["tx"], '$["type"]', "string")) == F.lit(4)
+
+    ts = iso_instant(F.col("timestamp"))
+    return pooled.select(
+        ts.alias("snapshot_timestamp"),
+        "pending_count",
+        "queued_count",
+        F.size(F.filter(objects, is_set_code)).cast("bigint").alias("type4_tx_count"),
+        F.col("file_path").alias("original_source_file"),
+        utc_date(ts).alias("snapshot_date"),
+    )
+
+
 def _kind() -> Column:
     return F.when(F.col("pool_status").isNull(), F.lit(SUMMARY_KIND)).otherwise(
         F.lit(TRANSACTION_KIND)
@@ -113,8 +143,12 @@ def write_shredded(records: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def stage_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write shredded rows as Parquet (both kinds, one pass); return the two paths."""
+def stage_records(records: DataFrame, out_dir: str) -> tuple[str, str, int]:
+    """Write shredded rows as Parquet, both kinds in one pass.
+
+    Returns the transaction and summary paths and the number of transaction
+    records, counted during the write.
+    """
     staged = records.select(
         _kind().alias("kind"),
         F.col("timestamp").alias("snapshot_timestamp"),
@@ -123,49 +157,25 @@ def stage_records(records: DataFrame, out_dir: str) -> tuple[str, str]:
         F.col("file_path").alias("original_source_file"),
         *env.transaction_columns(),
     )
+    obs = Observation("staged_records")
+    staged = staged.observe(obs, F.count_if(F.col("kind") == TRANSACTION_KIND).alias("txs"))
     staged.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
-    return f"{out_dir}/kind={TRANSACTION_KIND}", f"{out_dir}/kind={SUMMARY_KIND}"
-
-
-@dataclass
-class MempoolTables:
-    transactions: str
-    snapshots: str
-    authorizations: str
-
-
-def table_paths(out_root: str) -> MempoolTables:
-    root = out_root.rstrip("/")
-    return MempoolTables(f"{root}/transactions", f"{root}/snapshots", f"{root}/authorizations")
+    n_txs = int(obs.get.get("txs", 0))
+    return f"{out_dir}/kind={TRANSACTION_KIND}", f"{out_dir}/kind={SUMMARY_KIND}", n_txs
 
 
-def build_mempool_tables(
-    shredded_txs: DataFrame,
-    shredded_summaries: DataFrame,
-    out_root: str,
-    overwrite: str = "dynamic",
-) -> dict[str, int]:
-    """Write the three typed tables partitioned by ``snapshot_date``.
-
-    Only the dates present in the input are replaced; an empty table is not
-    written.  Returns the number of rows written per table, counted during the
-    writes.  Each table re-reads only the shredded columns it needs.
-    """
-    paths = table_paths(out_root)
-    typed = txn.type_transactions(shredded_txs.select(*SHREDDED_TX.fieldNames()))
-    counts = {
-        "transactions": write_partitioned(
-            typed.select(*TRANSACTIONS.fieldNames()), paths.transactions, overwrite=overwrite
-        ),
-        "snapshots": write_partitioned(
-            txn.build_snapshots(shredded_summaries.select(*SHREDDED_SUMMARY.fieldNames()), typed),
-            paths.snapshots,
-            overwrite=overwrite,
-        ),
-        "authorizations": write_partitioned(
-            txn.explode_authorizations(typed), paths.authorizations, overwrite=overwrite
-        ),
-    }
+def shred_to_staging(dump_lines: DataFrame, out_dir: str) -> dict:
+    """Parse dump lines once and stage their shredded rows; return paths and counts."""
+    spark = dump_lines.sparkSession
+    staged = shred_to_staging(dump_lines, f"{out_root.rstrip('/')}/_shredded")
+    counts = build_mempool_tables(
+        spark.read.parquet(staged["transactions_path"]),
+        spark.read.parquet(staged["summaries_path"]),
+        out_root,
+        overwrite,
+    )
+    for key in ("dump_transactions", "dump_lines_skipped", "envelopes"):
+        counts[key] = staged[key]
     return counts
 
 

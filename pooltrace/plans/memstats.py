@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from pooltrace.operators import memstats as ms
 from pooltrace.sinks.writers import write_clustered
@@ -25,8 +26,14 @@ def memstats_table(node_log_lines: DataFrame) -> DataFrame:
 
 
 def build_memstats(node_log_lines: DataFrame, out_root: str) -> dict[str, int]:
-    """Replace the ``memstats`` table, sorted by label for cheap lookups."""
+    """Replace the ``memstats`` table, sorted by label for cheap lookups.
+
+    Returns the rows written and the valid records seen, both counted while
+    the table is written.
+    """
     path = f"{out_root.rstrip('/')}/memstats"
-    n = write_clustered(memstats_table(node_log_lines), path, ["timestamp"])
+    seen = Observation("memstats_valid_records")
+    samples = valid_samples(node_log_lines).observe(seen, F.count(F.lit(1)).alias("n"))
+    n = write_clustered(ms.dedup_memstats(samples), path, ["timestamp"])
     node_log_lines.sparkSession.read.parquet(path).createOrReplaceTempView("memstats")
-    return {"memstats": n}
+    return {"memstats": n, "memstats_valid_records": int(seen.get.get("n", 0))}

@@ -17,9 +17,11 @@ from pyspark.errors import AnalysisException
 from pooltrace.schemas import DATE_PARTITION
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def _observed(df: DataFrame, name: str, extra=None) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("n_rows")), obs
+    metrics = [F.count(F.lit(1)).alias("n_rows")]
+    metrics += [c.alias(k) for k, c in (extra or {}).items()]
+    return df.observe(obs, *metrics), obs
 
 
 def write_partitioned(
@@ -27,17 +29,20 @@ def write_partitioned(
     path: str,
     partition_col: str = DATE_PARTITION,
     overwrite: str = "dynamic",
-) -> int:
+    observed_metrics: dict | None = None,
+) -> int | dict:
     """Write Snappy Parquet partitioned by ``partition_col``; return rows written.
 
     With ``dynamic`` overwrite only the partitions present in ``df`` are
     replaced, so a run for one day never erases other days, and an empty
     ``df`` changes nothing.  ``static`` replaces the whole table, except that
-    an empty input is skipped and the table is left as it was.
+    an empty input is skipped and the table is left as it was.  With
+    ``observed_metrics`` (name -> aggregate column) a dict of those metrics and
+    ``n_rows`` is returned instead, gathered during the same write.
     """
     if overwrite == "static" and df.isEmpty():
-        return 0
-    observed, obs = _observed(df, "write_partitioned")
+        return {"n_rows": 0} if observed_metrics else 0
+    observed, obs = _observed(df, "write_partitioned", observed_metrics)
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
@@ -45,6 +50,8 @@ def write_partitioned(
         .partitionBy(partition_col)
         .parquet(path)
     )
+    if observed_metrics:
+        return {k: int(v or 0) for k, v in obs.get.items()}
     return int(obs.get.get("n_rows", 0))
 
 
