@@ -166,19 +166,69 @@ def stage_records(records: DataFrame, out_dir: str) -> tuple[str, str, int]:
 
 def shred_to_staging(dump_lines: DataFrame, out_dir: str) -> dict:
     """Parse dump lines once and stage their shredded rows; return paths and counts."""
-    spark = dump_lines.sparkSession
-    staged = shred_to_staging(dump_lines, f"{out_root.rstrip('/')}/_shredded")
-    counts = build_mempool_tables(
-        spark.read.parquet(staged["transactions_path"]),
-        spark.read.parquet(staged["summaries_path"]),
-        out_root,
-        overwrite,
+    stripped = env.read_dump_lines(dump_lines)
+    parse_stats = Observation("dump_parse")
+    records = shred_records(env.parsed_envelopes(stripped, parse_stats))
+    tx_path, summary_path, n_txs = stage_records(records, out_dir)
+    stats = parse_stats.get
+    return {
+        "transactions_path": tx_path,
+        "summaries_path": summary_path,
+        "dump_transactions": n_txs,
+        "dump_lines_skipped": int(stats.get("skipped", 0)),
+        "envelopes": int(stats.get("envelopes", 0)),
+    }
+
+
+@dataclass
+class MempoolTables:
+    transactions: str
+    snapshots: str
+    authorizations: str
+
+
+def table_paths(out_root: str) -> MempoolTables:
+    root = out_root.rstrip("/")
+    return MempoolTables(f"{root}/transactions", f"{root}/snapshots", f"{root}/authorizations")
+
+
+def build_mempool_tables(
+    shredded_txs: DataFrame,
+    shredded_summaries: DataFrame,
+    out_root: str,
+    overwrite: str = "dynamic",
+) -> dict[str, int]:
+    """Write the three typed tables partitioned by ``snapshot_date``.
+
+    Only the dates present in the input are replaced; an empty table is not
+    written.  Returns the number of rows written per table, counted during the
+    writes.  Each table re-reads only the shredded columns it needs.
+    """
+    paths = table_paths(out_root)
+    typed = txn.type_transactions(shredded_txs.select(*SHREDDED_TX.fieldNames()))
+    tx_stats = write_partitioned(
+        typed.select(*TRANSACTIONS.fieldNames()),
+        paths.transactions,
+        overwrite=overwrite,
+        observed_metrics={"type4": F.count_if(F.col("is_eip7702") == F.lit(True))},
     )
-    for key in ("dump_transactions", "dump_lines_skipped", "envelopes"):
-        counts[key] = staged[key]
+    counts = {
+        "transactions": tx_stats["n_rows"],
+        "type4_transactions": tx_stats["type4"],
+        "snapshots": write_partitioned(
+            txn.build_snapshots(shredded_summaries.select(*SHREDDED_SUMMARY.fieldNames()), typed),
+            paths.snapshots,
+            overwrite=overwrite,
+        ),
+        "authorizations": write_partitioned(
+            txn.explode_authorizations(typed), paths.authorizations, overwrite=overwrite
+        ),
+    }
     return counts
 
 
+
+
 def read_mempool_table(spark: SparkSession, out_root: str, name: str, partition_column=True):
     schema = {"transactions": TRANSACTIONS, "snapshots": SNAPSHOTS, "authorizations": AUTHORIZATIONS}[
         name
@@ -196,16 +246,14 @@ def raw_dumps_to_mempool_tables(
     Returns rows written per table plus the skipped (non-blank, malformed)
     line count.
     """
-    stripped = env.read_dump_lines(dump_lines)
-    parse_stats = Observation("dump_parse")
-    envelopes = env.parsed_envelopes(stripped, parse_stats)
-    records = shred_records(envelopes)
-    staged_tx, staged_summaries = stage_records(records, f"{out_root.rstrip('/')}/_shredded")
     spark = dump_lines.sparkSession
+    staged = shred_to_staging(dump_lines, f"{out_root.rstrip('/')}/_shredded")
     counts = build_mempool_tables(
-        spark.read.parquet(staged_tx), spark.read.parquet(staged_summaries), out_root, overwrite
+        spark.read.parquet(staged["transactions_path"]),
+        spark.read.parquet(staged["summaries_path"]),
+        out_root,
+        overwrite,
     )
-    stats = parse_stats.get
-    counts["dump_lines_skipped"] = int(stats.get("skipped", 0))
-    counts["envelopes"] = int(stats.get("envelopes", 0))
+    for key in ("dump_transactions", "dump_lines_skipped", "envelopes"):
+        counts[key] = staged[key]
     return counts

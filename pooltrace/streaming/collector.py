@@ -14,6 +14,7 @@ DEFAULT_DELAY = "1 hour"
 # session window of gap g joins events less than g apart, hence the extra
 # microsecond.
 SESSION_GAP = "60 seconds 1 microsecond"
+COLLECTOR = "memstats"
 
 
 def collector_sessions(polls: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -27,7 +28,10 @@ def collector_sessions(polls: DataFrame, delay: str = DEFAULT_DELAY) -> DataFram
     )
     figures = project_memstats_rpc(distinct)
     ok = F.col("alloc").isNotNull() & F.col("sys").isNotNull() & F.col("num_gc").isNotNull()
-    sessions = figures.groupBy(F.session_window("timestamp", SESSION_GAP)).agg(
+    # Sessions follow one collector's timeline; the source carries a single
+    # collector, so its polls share one key.
+    keyed = figures.withColumn("collector", F.lit(COLLECTOR))
+    sessions = keyed.groupBy("collector", F.session_window("timestamp", SESSION_GAP)).agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("n_polls"),
