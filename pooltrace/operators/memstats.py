@@ -81,6 +81,11 @@ def split_memstats_records(lines: DataFrame) -> DataFrame:
     The file text is its lines in order joined by line feeds; a record's body
     runs from after its label to the next label or the end of the file.
     """
+    return records_with_start(lines).drop("start_line")
+
+
+def records_with_start(lines: DataFrame) -> DataFrame:
+    """Records as ``split_memstats_records`` plus ``start_line``, the label's line."""
     placed = _record_positions(_fragments(lines)).filter(F.col("position") >= 0)
     text = F.when(F.col("is_label"), F.substring("piece", LABEL_CHARS + 1, 1 << 30)).otherwise(
         F.col("piece")
@@ -99,6 +104,7 @@ def split_memstats_records(lines: DataFrame) -> DataFrame:
         "position",
         "timestamp",
         body.alias("body"),
+        F.col("parts")[0]["line_no"].alias("start_line"),
     )
 
 
