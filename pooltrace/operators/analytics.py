@@ -78,13 +78,13 @@ def authorization_chain_scope(authorizations: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("tx_hash", "auth_index")).alias("n_tuples"),
         F.count_distinct("tx_hash").alias("n_txs"),
     )
-    # One row per distinct chain id: a small result, so a global window is cheap.
-    everything = Window.partitionBy()
+    # The total is a scalar subquery, evaluated once, so no single-partition window.
+    total = per_chain.select(F.sum("n_tuples")).scalar()
     return per_chain.select(
         "auth_chain_id",
         "n_tuples",
         "n_txs",
-        (F.col("n_tuples") / F.sum("n_tuples").over(everything)).cast("double").alias("share"),
+        (F.col("n_tuples") / total).cast("double").alias("share"),
     )
 
 
