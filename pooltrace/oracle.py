@@ -277,6 +277,85 @@ SELECT time_bucket(INTERVAL 1 minute, {_utc('snapshot_timestamp')}) AS minute,
 FROM shredded_summaries WHERE {_utc('snapshot_timestamp')} IS NOT NULL GROUP BY 1
 """
 
+TOTAL_BY_REASON_SQL = f"""
+WITH {TRACE_EVENTS_CTE}
+SELECT metric_name, count(*)::BIGINT AS total
+FROM metrics WHERE split_part(metric_name, '_', 1) = 'invalidation' GROUP BY metric_name
+"""
+
+SELECT_LOG_FILES_SQL = """
+SELECT CASE WHEN starts_with(regexp_extract(file_path, '[^/]*$'), 'geth') THEN 'trace' ELSE 'memory' END AS flow,
+       file_path, regexp_extract(file_path, '[^/]*$') AS source_file, line_no, line
+FROM node_log_lines
+WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'geth')
+   OR starts_with(regexp_extract(file_path, '[^/]*$'), 'memstats')
+"""
+
+READ_LOG_LINES_SQL = """
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS source_file, line_no,
+       replace(line, chr(65533), '') AS line
+FROM node_log_lines WHERE starts_with(regexp_extract(file_path, '[^/]*$'), 'geth')
+"""
+
+QUEUED_PROMOTIONS_SQL = f"""
+WITH {TYPED_TRANSACTIONS_CTE},
+seen AS (SELECT * FROM typed WHERE tx_hash IS NOT NULL AND snapshot_timestamp IS NOT NULL),
+fq AS (SELECT tx_hash, min(snapshot_timestamp) AS first_queued FROM seen
+       WHERE pool_status = 'queued' GROUP BY tx_hash),
+fp AS (SELECT fq.tx_hash, fq.first_queued, min(s.snapshot_timestamp) AS first_pending_after
+       FROM fq JOIN seen s ON s.tx_hash = fq.tx_hash AND s.pool_status = 'pending'
+        AND s.snapshot_timestamp > fq.first_queued GROUP BY ALL)
+SELECT tx_hash, first_queued, first_pending_after,
+       floor((epoch_us(first_pending_after) - epoch_us(first_queued)) / 1e6)::BIGINT AS wait_seconds
+FROM fp
+"""
+
+HEX_DECODE_FAILURES_SQL = f"""
+WITH checks AS (
+  SELECT hash AS tx_hash, 'gas' AS field, gas AS raw, {_hex_long('gas')} IS NULL AS failed FROM shredded_txs
+  UNION ALL SELECT hash, 'gasPrice', gasPrice, {_hex_long('gasPrice')} IS NULL FROM shredded_txs
+  UNION ALL SELECT hash, 'maxFeePerGas', maxFeePerGas, {_hex_long('maxFeePerGas')} IS NULL FROM shredded_txs
+  UNION ALL SELECT hash, 'maxPriorityFeePerGas', maxPriorityFeePerGas, {_hex_long('maxPriorityFeePerGas')} IS NULL FROM shredded_txs
+  UNION ALL SELECT hash, 'nonce', nonce, {_hex_long('nonce')} IS NULL FROM shredded_txs
+  UNION ALL SELECT hash, 'type', type, {_hex_int('type')} IS NULL FROM shredded_txs
+)
+SELECT tx_hash, field, raw, count(*)::BIGINT AS n_rows FROM checks
+WHERE raw IS NOT NULL AND failed GROUP BY ALL
+"""
+
+REJECTION_SPIKES_SQL = f"""
+WITH {TRACE_EVENTS_CTE},
+summary AS (
+  SELECT timestamp, metric_name, count(*)::BIGINT AS total_count FROM metrics GROUP BY ALL
+),
+stats AS (
+  SELECT metric_name, avg(total_count)::DOUBLE AS mean_count, stddev_pop(total_count)::DOUBLE AS stddev_count
+  FROM summary GROUP BY metric_name
+)
+SELECT s.metric_name, s.timestamp, s.total_count, t.mean_count, t.stddev_count
+FROM summary s JOIN stats t USING (metric_name)
+WHERE t.stddev_count > 0 AND s.total_count > t.mean_count + 3 * t.stddev_count
+"""
+
+INVALIDATION_RATE_VS_POOL_SQL = f"""
+WITH {TRACE_EVENTS_CTE},
+events_per_minute AS (
+  SELECT try_cast(timestamp || ':00+00:00' AS TIMESTAMPTZ) AS minute_tz,
+         count(*)::BIGINT AS n_events,
+         (count(*) FILTER (WHERE split_part(metric_name, '_', 1) = 'invalidation'))::BIGINT AS n_invalidations
+  FROM metrics GROUP BY 1
+),
+pool AS (
+  SELECT time_bucket(INTERVAL 1 minute, {_utc('snapshot_timestamp')}) AS minute,
+         count(*)::BIGINT AS n_snapshots, avg(pending_count)::DOUBLE AS avg_pending
+  FROM shredded_summaries WHERE {_utc('snapshot_timestamp')} IS NOT NULL GROUP BY 1
+)
+SELECT timezone('UTC', e.minute_tz) AS minute, e.n_events, e.n_invalidations,
+       coalesce(p.n_snapshots, 0)::BIGINT AS n_snapshots, p.avg_pending
+FROM events_per_minute e LEFT JOIN pool p ON timezone('UTC', e.minute_tz) = p.minute
+WHERE e.minute_tz IS NOT NULL
+"""
+
 ORACLE_SQL = {
     "build_trace_metrics": GETH_METRICS_SQL,
     "trace_metrics_summary": TRACE_METRICS_SUMMARY_SQL,
@@ -299,4 +378,11 @@ ORACLE_SQL = {
     "delegate_target_popularity": DELEGATE_TARGET_POPULARITY_SQL,
     "authorization_chain_scope": AUTHORIZATION_CHAIN_SCOPE_SQL,
     "pool_size_series": POOL_SIZE_SERIES_SQL,
+    "total_by_reason": TOTAL_BY_REASON_SQL,
+    "select_log_files": SELECT_LOG_FILES_SQL,
+    "read_log_lines": READ_LOG_LINES_SQL,
+    "queued_promotions": QUEUED_PROMOTIONS_SQL,
+    "hex_decode_failures": HEX_DECODE_FAILURES_SQL,
+    "rejection_spikes": REJECTION_SPIKES_SQL,
+    "invalidation_rate_vs_pool": INVALIDATION_RATE_VS_POOL_SQL,
 }
