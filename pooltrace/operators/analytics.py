@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pooltrace.functions import label_instant, minute_label_instant, truncate_utc
+from pooltrace.functions import (
+    decode_hex_int,
+    decode_hex_long,
+    label_instant,
+    minute_label_instant,
+    truncate_utc,
+)
 from pooltrace.rules import INVALIDATION_CATEGORY
 
 # Relative standard deviation asked of HyperLogLog++ distinct counts.
@@ -241,8 +247,6 @@ HEX_REPORT_FIELDS = ("gas", "gasPrice", "maxFeePerGas", "maxPriorityFeePerGas",
 
 def hex_decode_failures(shredded: DataFrame) -> DataFrame:
     """Present-but-undecodable hex fields per hash, field and text, with row counts."""
-    from pooltrace.functions import decode_hex_int, decode_hex_long
-
     checks = []
     for name in HEX_REPORT_FIELDS:
         decoded = decode_hex_int(F.col(name)) if name == "type" else decode_hex_long(F.col(name))
