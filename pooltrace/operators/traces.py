@@ -15,9 +15,9 @@ from pooltrace.rules import (
 )
 from pooltrace.schemas import GETH_METRICS, GETH_METRICS_SUMMARY
 
-# First bracketed ``[MM-DD|HH:MM:SS.mmm]`` stamp anywhere in the line.  ``(?s)``
-# lets the message run over characters Java's ``.`` would otherwise stop at.
-_STAMP = r"(?s)\[([0-9]{2}-[0-9]{2})\|([0-9]{2}:[0-9]{2}):[0-9]{2}\.[0-9]{3}\](.*)"
+# First bracketed ``[MM-DD|HH:MM:SS.mmm]`` stamp anywhere in the line (20 characters).
+_STAMP = r"\[[0-9]{2}-[0-9]{2}\|[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\]"
+_STAMP_CHARS = 20
 
 METRIC_KEY = ["timestamp", "metric_name", "source_file"]
 
@@ -30,19 +30,23 @@ def parse_trace_lines(lines: DataFrame) -> DataFrame:
     stamp with surrounding white space removed.  Other columns pass through.
     """
     line = F.col("line")
+    # One regex match per line; the label parts sit at fixed offsets in the
+    # stamp and the message starts right after the stamp's first occurrence.
+    stamp = F.regexp_extract(line, _STAMP, 0)
     label = F.concat(
         year_from_path(F.col("file_path")),
         F.lit("-"),
-        F.regexp_extract(line, _STAMP, 1),
+        F.substring(stamp, 2, 5),
         F.lit(" "),
-        F.regexp_extract(line, _STAMP, 2),
+        F.substring(stamp, 8, 5),
     )
-    message = strip_white_space(F.regexp_extract(line, _STAMP, 3))
+    after = F.substring(line, F.instr(line, stamp) + _STAMP_CHARS, 1 << 30)
     return (
-        lines.filter(line.rlike(_STAMP))
+        lines.withColumn("stamp", stamp)
+        .filter(F.col("stamp") != "")
         .withColumn("timestamp", label)
-        .withColumn("message", message)
-        .drop("line")
+        .withColumn("message", strip_white_space(after))
+        .drop("line", "stamp")
     )
 
 
