@@ -5,8 +5,8 @@ Components in MapReduce and Beyond", SoCC 2014) shrink every component into a
 star around its smallest vertex in O(log^2 n) rounds.  Each round is a few
 grouped aggregations and equi-joins, with hub vertices handled by partial
 aggregation and adaptive skew-join splitting; no pair of non-adjacent
-vertices is ever formed.  The edge set is checkpointed every round so the
-plan does not grow with the number of rounds.
+vertices is ever formed.  The edges of every round are written to the shared
+folder, so the plan does not grow and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from pooltrace.session import work_path
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -43,6 +43,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(centres), "a", "b")
 
 
+def _written(edges: DataFrame, path: str) -> tuple[DataFrame, tuple]:
+    """Store a set of edges; returns it with its count and an order-free hash sum."""
+    edges.write.parquet(path)
+    stored = edges.sparkSession.read.schema(edges.schema).parquet(path)
+    digest = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+    return stored, tuple(stored.agg(F.count(F.lit(1)), digest).first())
+
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``vertex, component_id`` for every vertex linked to a smaller one.
+
+    ``component_id`` is the smallest vertex of the component; that vertex
+    itself, self-loops and null ends have no row.
+    """
+    path = work_path(edges.sparkSession, "components")
+    current, mark = _written(_canonical(edges, src, dst), f"{path}/0")
+    step = 0
+    while mark[0]:
+        step += 1
+        current, following = _written(_small_star(_large_star(current)), f"{path}/{step}")
+        if following == mark:
+            break
+        mark = following
+    return current.select(F.col("v").alias("vertex"), F.col("u").alias("component_id"))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component_id, component_size`` for every vertex touching an edge.
 
@@ -54,19 +80,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .unionByName(edges.select(F.col(dst).alias("vertex")))
         .distinct()
     )
-    current = _canonical(edges, src, dst).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        following = _small_star(_large_star(current)).checkpoint()
-        unchanged = following.exceptAll(current).isEmpty() and current.exceptAll(
-            following
-        ).isEmpty()
-        current = following
-        if unchanged:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    leaf_of = current.select(F.col("v").alias("vertex"), F.col("u").alias("component_id"))
-    labelled = vertices.join(leaf_of, "vertex", "left").select(
+    labelled = vertices.join(component_labels(edges, src, dst), "vertex", "left").select(
         "vertex", F.coalesce("component_id", "vertex").alias("component_id")
     )
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
