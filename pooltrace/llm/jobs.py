@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrace.llm import prefix_tokenizer, simhash
+from pooltrace.llm import byte_quality, line_dedup, prefix_tokenizer, simhash, source_mixing
 from pooltrace.llm.common import small_batches
 from pooltrace.sources.tables import load
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 SIMHASH_SHINGLE_WORDS = 3
+QUALITY_THRESHOLD = 0.7
+MIX = {"weights": (5, 2, 1), "share": 1.5, "max_copies": 2}
 
 
 def tokenizer_model(folder: str | None = None) -> bytes:
@@ -23,6 +25,30 @@ def tokenizer_model(folder: str | None = None) -> bytes:
     return prefix_tokenizer.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part of the ids kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has."""
+    cleaned = line_dedup.without_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc.doc_id", "text", "removed")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a byte network that never saw the held-out labels."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = _held_out(4, 2)
+    network = byte_quality.trained_network(docs, labels, "quality", ~held_out)
+    scored = docs.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        byte_quality.quality_score(F.col("text"), network).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     small_batches(spark)
@@ -41,3 +67,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(load(spark, data_dir, "documents"), SIMHASH_SHINGLE_WORDS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with weighted sources takes from every document."""
+    mixed = source_mixing.mix(load(spark, data_dir, "documents"), F.struct("doc_id"), **MIX)
+    return mixed.select(
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
