@@ -28,6 +28,7 @@ HIDDEN = 16
 SEGMENT = 64  # responses are first pooled over so many bytes
 CHUNK = 8  # segments in a chunk
 STEP = 4  # segments from one chunk to the next
+GAP = bytes(WIDTH - 1)
 PIECE = 1 << 19  # bytes of text looked at together
 
 MAX_ROWS_PER_CLASS = 1000
@@ -65,9 +66,12 @@ class ByteNetwork:
         self.prior = 0.0
 
     def _layout(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Texts in one buffer, each followed by zeros to a whole segment, and their segments."""
-        segments = np.array([-(-(len(t) + WIDTH - 1) // SEGMENT) for t in texts])
-        padded = [t.ljust(n * SEGMENT, b"\0") for t, n in zip(texts, segments.tolist())]
+        """Texts in one buffer, each between zeros and in whole segments, and their segments.
+
+        The zeros before a text keep filters at the end of one from seeing the next.
+        """
+        segments = np.array([-(-(len(GAP) + len(t)) // SEGMENT) for t in texts])
+        padded = [(GAP + t).ljust(n * SEGMENT, b"\0") for t, n in zip(texts, segments.tolist())]
         return np.frombuffer(b"".join(padded) + bytes(WIDTH), np.uint8), segments
 
     def _responses(self, codes: np.ndarray, first: int) -> np.ndarray:
@@ -190,6 +194,7 @@ class ByteNetwork:
         classes = [np.flatnonzero(labels == value) for value in (0, 1)]
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        average = dict(self.weights)
         for step in range(1, steps + 1):
             chosen = np.concatenate([rng.choice(c, BATCH // 2) for c in classes])
             gradients = self._gradients([texts[i] for i in chosen], labels[chosen])
@@ -198,7 +203,9 @@ class ByteNetwork:
                 mean[name] = 0.9 * mean[name] + 0.1 * gradient
                 square[name] = 0.99 * square[name] + 0.01 * gradient**2
                 change = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
-                self.weights[name] -= (rate * (change + DECAY * self.weights[name])).astype(np.float32)
+                self.weights[name] = self.weights[name] - np.float32(rate) * (change + DECAY * self.weights[name])
+                average[name] = 0.98 * average[name] + 0.02 * self.weights[name]
+        self.weights = {name: value.astype(np.float32) for name, value in average.items()}
 
 
 def _spread(text: str, max_chunks: int) -> bytes:

@@ -10,13 +10,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrace.llm import byte_quality, line_dedup, prefix_tokenizer, simhash, source_mixing
+from pooltrace.llm import (
+    byte_quality,
+    line_dedup,
+    multi_index,
+    prefix_tokenizer,
+    simhash,
+    source_mixing,
+    toxic_spans,
+)
 from pooltrace.llm.common import small_batches
 from pooltrace.sources.tables import load
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 SIMHASH_SHINGLE_WORDS = 3
 QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 MIX = {"weights": (5, 2, 1), "share": 1.5, "max_copies": 2}
 
 
@@ -49,6 +60,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document and its toxic spans, by a tagger that never saw the held-out labels."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = _held_out(5, 0)
+    tagger = toxic_spans.trained_tagger(docs, labels, "toxic", ~held_out)
+    scored = docs.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        toxic_spans.toxicity(F.col("text"), tagger).alias("toxicity"),
+    )
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "toxicity.score",
+        (F.col("toxicity.score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+        "toxicity.spans",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, found through a multi-index."""
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    queries = vectors.filter(F.col("vec_id") % QUERY_EVERY == 0).withColumnRenamed("vec_id", "query_id")
+    return multi_index.nearest(vectors, queries, NEIGHBOURS)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     small_batches(spark)

@@ -18,6 +18,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pooltrace.llm.common import small_batches, stored
 
@@ -61,12 +62,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .filter("n > 1")
         .select("digest", "first")
     )
-    later = lines.join(firsts, "digest").filter(~place.eqNullSafe(F.col("first")))
+    later = lines.join(stored(firsts, "repeated-lines"), "digest").filter(~place.eqNullSafe(F.col("first")))
     span = F.struct("start", "stop")
     return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("removed"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     kept = []
     for text, spans in zip(texts, removed):

@@ -19,6 +19,7 @@ import math
 import re
 import struct
 from functools import lru_cache
+from itertools import groupby
 
 import ahocorasick
 import pandas as pd
@@ -78,6 +79,7 @@ class PrefixTokenizer:
                 self.surfaces.append(proto.trainer_spec.unk_surface.encode())
             else:
                 self.surfaces.append(b"")
+        self.silent = {i for i, surface in enumerate(self.surfaces) if not surface}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces with white space inside or at their end are not supported")
         if len(self.byte_ids) != 256:
@@ -189,7 +191,11 @@ class PrefixTokenizer:
     def decode(self, tokens: bytes) -> str:
         """The text of packed ids; begin and end ids have none."""
         surfaces, ids = self.surfaces, memoryview(tokens).cast("I")
-        text = b"".join([surfaces[i] for i in ids]).decode("utf-8", "each-byte")
+        if self.silent.isdisjoint(ids[1:-1]):
+            text = b"".join([surfaces[i] for i in ids]).decode("utf-8", "each-byte")
+        else:  # bytes on either side of an id without text don't make up a character
+            runs = groupby(ids, self.silent.__contains__)
+            text = "".join(b"".join([surfaces[i] for i in run]).decode("utf-8", "each-byte") for _, run in runs)
         if self.dummy_prefix and text.startswith(" "):
             first = next(i for i in ids if surfaces[i])
             if self.pieces[first].startswith(SPACE):

@@ -129,3 +129,27 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int) -> DataFrame:
     names = linked.groupBy("centre").agg(F.min("first").alias("component_id"))
     named = linked.join(names, "centre").select(F.col("node").alias("fingerprint"), "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null")
+    repeated = stored(ids.select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    same = docs["doc_id"] == repeated["repeated_id"]
+    rows = docs.join(repeated, same, "left_semi")
+    chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+    return docs.join(repeated, same, "left_anti").unionByName(chosen.select("row.*"))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Rows of ``docs(doc_id, text, ...)``, only one of each near-duplicate group.
+
+    The smallest ``doc_id`` stays.  Rows that repeat an id are one document;
+    of their texts, that with the smallest hash stands for it.  Rows without
+    an id stay, as nothing tells them apart.
+    """
+    docs = _one_row_per_id(docs)
+    groups = near_duplicate_groups(docs, shingle_words)
+    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("other_id"))
+    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
