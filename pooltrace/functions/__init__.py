@@ -7,13 +7,17 @@ never start a Python worker.
 
 from pooltrace.functions.hexcodec import decode_hex_int, decode_hex_long
 from pooltrace.functions.jsonvalue import (
+    MAX_VARIANT_CHARS,
     coerce_count,
-    json_kind,
     is_json_object,
+    json_kind,
+    large_json_members,
+    large_json_object,
+    once,
     strict_json_object,
     variant_field,
 )
-from pooltrace.functions.paths import base_name, date_from_file_name, year_from_path
+from pooltrace.functions.paths import base_name, date_from_file_name, node_of_path, year_from_path
 from pooltrace.functions.text import drop_replacement_chars, strip_white_space
 from pooltrace.functions.timestamps import (
     iso_instant,
@@ -33,7 +37,12 @@ __all__ = [
     "drop_replacement_chars",
     "is_json_object",
     "iso_instant",
+    "MAX_VARIANT_CHARS",
     "json_kind",
+    "large_json_members",
+    "large_json_object",
+    "node_of_path",
+    "once",
     "label_instant",
     "minute_label_instant",
     "strict_json_object",

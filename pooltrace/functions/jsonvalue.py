@@ -1,14 +1,30 @@
 """Strict JSON handling on top of Spark's VARIANT type.
 
 Spark's JSON parsers stop after the first value and ignore whatever follows.
-Wrapping the text in ``[`` ... ``]`` makes any trailing text a syntax error,
-so one parse both validates and decodes.  The parsed value is navigated by
-path afterwards, which touches only the bytes it needs.
+The text is therefore parsed as the first element of an array with a known
+last element: any trailing text is then a syntax error or moves that element.
+One parse both validates and decodes.  The parsed value is navigated by path
+afterwards, which touches only the bytes it needs.
+
+A VARIANT holds 128 MiB at most and its strings 20 million characters.
+``large_json_object`` reads longer texts member by member instead.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Texts up to this length surely fit into a VARIANT.
+MAX_VARIANT_CHARS = 15_000_000
+
+_END = "__end_of_text__"
+_STRICT = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 # A struct cast succeeds only for JSON objects and ignores members it does not
 # name, which makes it a cheap object test even for very large objects.
 _OBJECT_PROBE = "struct<`__object_probe__`:variant>"
@@ -19,6 +35,11 @@ def is_json_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", _OBJECT_PROBE).isNotNull()
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed only once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def strict_json_object(text: Column) -> Column:
     """Parse text that must be exactly one JSON object.
 
@@ -27,11 +48,35 @@ def strict_json_object(text: Column) -> Column:
     second value).  Single-quoted text is rejected; a repeated member keeps
     its last value when ``spark.sql.variant.allowDuplicateKeys`` is set.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    closes = F.rtrim(text).endswith("}")
-    return F.when(single & closes & is_json_object(first), first)
+
+    def checked(parsed: Column) -> Column:
+        first = F.try_variant_get(parsed, "$[0]", "variant")
+        ends = F.try_variant_get(parsed, "$[1]", "string") == _END
+        alone = F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(ends & alone & is_json_object(first), first)
+
+    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), checked)
+
+
+def large_json_object(text: Column, members: str) -> Column:
+    """Named members of text that must be exactly one JSON object, of any length.
+
+    ``members`` is the DDL of a struct; a member declared as string holds the
+    JSON text of an object or array.  NULL when the text is anything else.
+    """
+    schema = f"array<struct<{members}, `{_END}`: boolean>>"
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+
+    def checked(parsed: Column) -> Column:
+        ends = (F.size(parsed) == 2) & parsed[1][_END]
+        return F.when(ends & parsed[0][_END].isNull(), parsed[0])
+
+    return once(F.from_json(wrapped, schema, _STRICT), checked)
+
+
+def large_json_members(text: Column) -> Column:
+    """Members of a JSON object of any length as VARIANTs by name; NULL for other values."""
+    return F.from_json(text, "map<string,variant>", _STRICT)
 
 
 def variant_field(v: Column, path: str, type_: str = "variant") -> Column:

@@ -12,6 +12,11 @@ def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)\z", 1)
 
 
+def node_of_path(path: Column) -> Column:
+    """The first folder named ``node`` and digits, as ``node07``; NULL if there is none."""
+    return F.nullif(F.regexp_extract(path, "(?:^|/)(node[0-9]+)/", 1), F.lit(""))
+
+
 def _drop_extension(name: Column) -> Column:
     # Like a path-splitting extension rule: a leading dot does not start an
     # extension, and the extension is the last dot and what follows it.

@@ -7,9 +7,23 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+
+
 def iso_instant(text: Column) -> Column:
-    """ISO-8601 text (with its offset) as a timestamp; NULL when unreadable."""
-    return text.try_cast("timestamp")
+    """ISO-8601 date and time as a timestamp, UTC if it has no offset; NULL when unreadable.
+
+    Spark alone would take a bare time for one of today, and read text without
+    an offset in the session's zone.
+    """
+    return (
+        F.when(text.rlike(_DATE_TIME + "(Z|[+-][0-9]{2}:?[0-9]{2})$"), text.try_cast("timestamp"))
+        .when(text.rlike(_DATE_TIME + "$"), F.concat(text, F.lit("+00:00")).try_cast("timestamp"))
+        .when(
+            text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+            F.concat(text, F.lit("T00:00:00+00:00")).try_cast("timestamp"),
+        )
+    )
 
 
 def label_instant(label: Column) -> Column:
@@ -35,6 +49,16 @@ def truncate_utc(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def utc_text(ts: Column, micros: bool = False) -> Column:
+    """An instant as ``YYYY-MM-DDTHH:MM:SS[.ffffff]+00:00``, whatever the session zone.
+
+    Put together from the time since the epoch, as any formatting of a
+    timestamp would go through the session's zone and its clock changes.
+    """
+    in_day = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    seconds = F.floor(in_day / MICROS_PER_SECOND).cast("int")
+    parts = [F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60]
+    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in parts])
+    fraction = F.lpad((in_day % MICROS_PER_SECOND).cast("string"), 6, "0")
+    rest = [F.lit("."), fraction] if micros else []
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock, *rest, F.lit("+00:00"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pooltrace import session
 from pooltrace import functions as fx
-from pooltrace.operators import analytics, graph, merge, polls
+from pooltrace.operators import analytics, graph, merge, polls, snapshots
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import memstats as ms
 from pooltrace.operators import traces as tr
@@ -453,17 +453,19 @@ def merge_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_daily_loads(spark: SparkSession, txs: DataFrame, out: str) -> DataFrame:
     """Apply one load per snapshot date to a stored table, each version written anew.
 
-    The list of dates is small (one entry per day) and is the only thing the
-    driver sees.  Each load reads the stored version, merges and writes the next
-    version, so a failed run can resume from the last written version.
+    Candidate rows are typed and written once, by date, and each load reads
+    its own date only.  A run that failed can be repeated with the same ``out``:
+    what was written completely is taken up again.
     """
-    days = [r[0] for r in txs.select("snapshot_date").distinct().collect() if r[0] is not None]
+    rows = merge.latest_candidates(txs).withColumn("load_date", fx.utc_date(F.col("last_seen")))
+    writers.write_once(rows, f"{out}/candidates", ["load_date"])
+    loads = read_table(spark, f"{out}/candidates", rows.schema, partition_col="load_date")
     stored = spark.createDataFrame([], _latest_schema())
-    for i, day in enumerate(sorted(days)):
-        load_rows = merge.latest_candidates(txs.filter(F.col("snapshot_date") == F.lit(day)))
-        path = f"{out}/v{i:05d}"
-        merge.merge_latest(stored, load_rows).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+    # One entry for each day, the only thing that the driver sees.
+    for (day,) in sorted(loads.select("load_date").distinct().collect()):
+        load_rows = loads.filter(F.col("load_date") == F.lit(day)).drop("load_date")
+        writers.write_once(merge.merge_latest(stored, load_rows), f"{out}/upto-{day}")
+        stored = spark.read.schema(_latest_schema()).parquet(f"{out}/upto-{day}")
     return stored.select(*merge.LATEST_COLUMNS)
 
 
@@ -483,6 +485,23 @@ def _latest_schema():
     )
 
 
+def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported pool counts of every snapshot beside the transactions stored for it."""
+    return snapshots.snapshot_reconciliation(
+        type_snapshots(spark, data_dir), typed_transactions(spark, data_dir)
+    )
+
+
+def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing nonces that hold up later transactions of their sender."""
+    return snapshots.nonce_gaps(typed_transactions(spark, data_dir))
+
+
+def pool_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What came, went, was replaced or promoted from snapshot to snapshot of each node."""
+    return snapshots.pool_churn(typed_transactions(spark, data_dir))
+
+
 def pool_size_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute pool size from snapshot summaries."""
     return analytics.pool_size_series(type_snapshots(spark, data_dir))

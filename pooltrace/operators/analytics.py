@@ -68,13 +68,13 @@ def delegate_heavy_hitters(authorizations: DataFrame, share: float = 0.01) -> Da
 
     Counting per address with map-side combining costs one shuffled row per
     address and task, like a sketch would, and yields exact counts; the total
-    is a scalar subquery evaluated once.
+    is the sum of these counts, a scalar subquery evaluated once.
     """
     rows = authorizations.filter(F.col("auth_address_delegating_to").isNotNull()).select(
         F.lower("auth_address_delegating_to").alias("address")
     )
-    total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("address").agg(F.count(F.lit(1)).alias("est_count"))
+    total = counts.select(F.sum("est_count")).scalar()
     return counts.filter(F.col("est_count") >= F.lit(share) * total)
 
 
@@ -308,14 +308,14 @@ def invalidation_rate_vs_pool(summary: DataFrame, pool_sizes: DataFrame) -> Data
 def rejection_spikes(summary: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Summary rows far above their metric's mean per-minute count.
 
-    Per-metric statistics have one row per metric name, a set bounded by the
-    classification rules, so they are broadcast to the summary rows.
+    Per-metric statistics have one row per metric name, so Spark broadcasts
+    them when it has seen their size.
     """
     stats = summary.groupBy("metric_name").agg(
         F.avg("total_count").cast("double").alias("mean_count"),
         F.stddev_pop("total_count").cast("double").alias("stddev_count"),
     )
-    joined = summary.join(F.broadcast(stats), "metric_name")
+    joined = summary.join(stats, "metric_name")
     spikes = joined.filter(
         (F.col("stddev_count") > 0)
         & (F.col("total_count") > F.col("mean_count") + F.lit(sigmas) * F.col("stddev_count"))

@@ -5,7 +5,8 @@ snapshot}`` or ``{timestamp, error}``.  The snapshot nests status -> sender ->
 nonce -> transaction and may arrive as an object or as a JSON string holding
 one.  Each line is parsed once into a VARIANT; everything after that is path
 navigation and ``explode`` within the row, so the whole chain runs without a
-shuffle and one task handles each input split.
+shuffle and one task handles each input split.  Lines too long for a VARIANT
+are read level by level and give the same columns.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pooltrace.functions import (
+    MAX_VARIANT_CHARS,
     coerce_count,
     date_from_file_name,
     is_json_object,
     json_kind,
+    large_json_members,
+    large_json_object,
+    once,
     strict_json_object,
     strip_white_space,
     variant_field,
@@ -55,44 +60,73 @@ def flag_oversized(stripped_lines: DataFrame, limit: int = LARGE_LINE_CHARS) ->
     )
 
 
-def _envelope(lines: DataFrame) -> DataFrame:
-    """Attach the parsed envelope (NULL when the line is skipped)."""
-    return lines.withColumn("envelope", strict_json_object(F.col("line")))
+def _envelope(timestamp, pending, queued, error, kind, snapshot, large) -> Column:
+    """Columns of one envelope; its pool is in ``snapshot`` or, if ``large``, in that text."""
+    return F.struct(
+        variant_field(timestamp, "$", "string").alias("timestamp"),
+        coerce_count(pending).alias("pending_count"),
+        coerce_count(queued).alias("queued_count"),
+        variant_field(error, "$", "string").alias("error"),
+        kind.alias("snapshot_kind"),
+        snapshot.alias("snapshot"),
+        large.alias("large_snapshot"),
+    )
+
+
+_HEAD = ("timestamp", "pending_count", "queued_count", "error")
+
+
+def _from_variant(line: Column) -> Column:
+    def envelope(e: Column) -> Column:
+        snapshot = variant_field(e, "$.snapshot")
+        head = [variant_field(e, f"$.{name}") for name in _HEAD]
+        columns = _envelope(*head, json_kind(snapshot), snapshot, F.lit(None).cast("string"))
+        return F.when(e.isNotNull(), columns)
+
+    return once(strict_json_object(line), envelope)
+
+
+def _from_long_text(line: Column) -> Column:
+    """The same columns of a line too long for a VARIANT, with its snapshot as text."""
+    members = ", ".join(f"{name}: variant" for name in _HEAD)
+
+    def envelope(e: Column) -> Column:
+        text = e["snapshot"]
+        quoted = F.regexp_like(line, F.lit(r'"snapshot"\s*:\s*"'))
+        kind = F.when(text.isNull(), "absent").when(quoted, "string").otherwise("object")
+        columns = _envelope(*[e[name] for name in _HEAD], kind, F.lit(None).cast("variant"), text)
+        return F.when(e.isNotNull(), columns)
+
+    return once(large_json_object(line, f"{members}, snapshot: string"), envelope)
 
 
 def parsed_envelopes(stripped_lines: DataFrame, observation=None) -> DataFrame:
     """Envelopes of the lines that are exactly one JSON object.
 
-    Columns: ``file_path, line_no, envelope`` (VARIANT) and the derived
-    ``timestamp, pending_count, queued_count, error, snapshot_kind``.  With an
+    Columns: ``file_path, line_no, timestamp, pending_count, queued_count,
+    error, snapshot_kind`` and the snapshot itself, as VARIANT ``snapshot`` or,
+    from very long lines, as text ``large_snapshot``.  With an
     ``Observation``, the number of non-blank lines skipped (``skipped``) and
     kept (``envelopes``) is gathered while the data flows, at no extra pass.
     """
-    env = _envelope(stripped_lines)
+    line = F.col("line")
+    envelope = F.when(F.char_length(line) <= MAX_VARIANT_CHARS, _from_variant(line)).otherwise(
+        _from_long_text(line)
+    )
+    # A generated column keeps the filter below from being evaluated by parsing again.
+    env = stripped_lines.select("file_path", "line_no", F.explode(F.array(envelope)).alias("envelope"))
     if observation is not None:
         env = env.observe(
             observation,
             F.count_if(F.col("envelope").isNull()).alias("skipped"),
             F.count_if(F.col("envelope").isNotNull()).alias("envelopes"),
         )
-    env = env.filter(F.col("envelope").isNotNull())
-    e = F.col("envelope")
-    snapshot = variant_field(e, "$.snapshot")
-    return env.select(
-        "file_path",
-        "line_no",
-        "envelope",
-        variant_field(e, "$.timestamp", "string").alias("timestamp"),
-        coerce_count(variant_field(e, "$.pending_count")).alias("pending_count"),
-        coerce_count(variant_field(e, "$.queued_count")).alias("queued_count"),
-        variant_field(e, "$.error", "string").alias("error"),
-        json_kind(snapshot).alias("snapshot_kind"),
-    )
+    return env.filter(F.col("envelope").isNotNull()).select("file_path", "line_no", "envelope.*")
 
 
 def parse_envelopes(stripped_lines: DataFrame) -> DataFrame:
     """One row per kept line: time text, coerced counts, error and snapshot kind."""
-    return parsed_envelopes(stripped_lines).drop("envelope")
+    return parsed_envelopes(stripped_lines).drop("snapshot", "large_snapshot")
 
 
 def snapshot_summaries(envelopes: DataFrame) -> DataFrame:
@@ -105,58 +139,58 @@ def snapshot_summaries(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _pool(envelopes: DataFrame) -> Column:
-    """The pool object: the snapshot member itself, or parsed from its string form."""
-    snapshot = variant_field(F.col("envelope"), "$.snapshot")
-    as_text = variant_field(snapshot, "$", "string")
-    from_text = F.when(
-        F.char_length(as_text) <= MAX_SNAPSHOT_STRING_CHARS, strict_json_object(as_text)
-    )
-    return (
-        F.when(F.col("snapshot_kind") == "object", snapshot)
-        .when(F.col("snapshot_kind") == "string", from_text)
+def _groups(pool: Column) -> Column:
+    """Senders of each pool group by name; a group that is no object is NULL."""
+    members = [variant_field(pool, f"$.{g}", _MEMBER_MAP).alias(g) for g in POOL_GROUPS]
+    return F.when(pool.isNotNull(), F.struct(*members))
+
+
+def _large_groups(text: Column) -> Column:
+    """The same, from the text of a pool of any length."""
+    members = large_json_object(text, ", ".join(f"{g}: string" for g in POOL_GROUPS))
+    return once(
+        members,
+        lambda pool: F.when(
+            pool.isNotNull(), F.struct(*[large_json_members(pool[g]).alias(g) for g in POOL_GROUPS])
+        ),
     )
 
 
 def with_pool(envelopes: DataFrame) -> DataFrame:
-    """Add ``pool`` (VARIANT object or NULL)."""
-    return envelopes.withColumn("pool", _pool(envelopes))
+    """Add ``pool``: the senders of its pending and queued group, or NULL if it is unusable."""
+    kind, snapshot, text = F.col("snapshot_kind"), F.col("snapshot"), F.col("large_snapshot")
+    as_text = variant_field(snapshot, "$", "string")
+    usable = (kind == "object") | (F.char_length(text) <= MAX_SNAPSHOT_STRING_CHARS)
+    pool = (
+        F.when(text.isNotNull(), F.when(usable, _large_groups(text)))
+        .when(kind == "object", _groups(snapshot))
+        .when(kind == "string", once(strict_json_object(as_text), _groups))
+    )
+    kept = [c for c in envelopes.columns if c not in ("snapshot", "large_snapshot")]
+    return envelopes.select(*kept, F.explode(F.array(pool)).alias("pool"))
 
 
 def normalize_snapshot(envelopes: DataFrame) -> DataFrame:
     """Flag usable pools and count their object-valued ``pending``/``queued`` groups."""
-    pooled = with_pool(envelopes)
-    p = F.col("pool")
-    groups = sum(
-        is_json_object(variant_field(p, f"$.{g}")).cast("int") for g in POOL_GROUPS
-    )
-    return pooled.select(
+    groups = sum(F.col("pool")[g].isNotNull().cast("int") for g in POOL_GROUPS)
+    return with_pool(envelopes).select(
         "file_path",
         "line_no",
-        p.isNotNull().alias("pool_ok"),
+        F.col("pool").isNotNull().alias("pool_ok"),
         F.coalesce(groups, F.lit(0)).alias("n_groups"),
     )
 
 
 def _group_entries() -> Column:
     """Array of (pool_status, group) for the object-valued groups, pending first."""
-    p = F.col("pool")
-    return F.filter(
-        F.array(
-            *[
-                F.struct(F.lit(g).alias("pool_status"), variant_field(p, f"$.{g}").alias("group"))
-                for g in POOL_GROUPS
-            ]
-        ),
-        lambda x: is_json_object(x["group"]),
-    )
+    entries = [F.struct(F.lit(g).alias("pool_status"), F.col("pool")[g].alias("group")) for g in POOL_GROUPS]
+    return F.filter(F.array(*entries), lambda x: x["group"].isNotNull())
 
 
 def union_pool_groups(envelopes: DataFrame) -> DataFrame:
     """One row per usable envelope and object-valued group, with the member count."""
-    pooled = with_pool(envelopes).filter(F.col("pool").isNotNull())
-    groups = pooled.select("file_path", "line_no", F.inline(_group_entries()))
-    n_senders = F.size(variant_field(F.col("group"), "$", _MEMBER_MAP)).cast("bigint")
+    groups = with_pool(envelopes).select("file_path", "line_no", F.inline(_group_entries()))
+    n_senders = F.size("group").cast("bigint")
     return groups.select("file_path", "line_no", "pool_status", n_senders.alias("n_senders"))
 
 
@@ -167,14 +201,14 @@ def flatten_pool(envelopes: DataFrame) -> DataFrame:
     siblings survive.  Columns: ``file_path, line_no, timestamp, pool_status,
     sender_key, nonce_key, tx`` (VARIANT).
     """
-    pooled = with_pool(envelopes).filter(F.col("pool").isNotNull())
+    pooled = with_pool(envelopes)
     groups = pooled.select("file_path", "line_no", "timestamp", F.inline(_group_entries()))
     senders = groups.select(
         "file_path",
         "line_no",
         "timestamp",
         "pool_status",
-        F.explode(variant_field(F.col("group"), "$", _MEMBER_MAP)).alias("sender_key", "sender"),
+        F.explode("group").alias("sender_key", "sender"),
     )
     txs = senders.select(
         "file_path",

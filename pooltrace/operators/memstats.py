@@ -87,7 +87,7 @@ def split_memstats_records(lines: DataFrame) -> DataFrame:
 def records_with_start(lines: DataFrame) -> DataFrame:
     """Records as ``split_memstats_records`` plus ``start_line``, the label's line."""
     placed = _record_positions(_fragments(lines)).filter(F.col("position") >= 0)
-    text = F.when(F.col("is_label"), F.substring("piece", LABEL_CHARS + 1, 1 << 30)).otherwise(
+    text = F.when(F.col("is_label"), F.substr("piece", F.lit(LABEL_CHARS + 1))).otherwise(
         F.col("piece")
     )
     label = F.when(F.col("is_label"), F.substring("piece", 1, LABEL_CHARS))
@@ -148,7 +148,7 @@ def dedup_memstats(samples: DataFrame) -> DataFrame:
 
 def project_memstats_rpc(polls: DataFrame) -> DataFrame:
     """The four memory figures of each captured response, NULL when absent."""
-    response = F.try_parse_json(F.col("response_json"))
+    response = strict_json_object(F.col("response_json"))
     result = variant_field(response, "$.result")
     members = {"alloc": "Alloc", "heap_alloc": "HeapAlloc", "sys": "Sys", "num_gc": "NumGC"}
     return polls.select(
@@ -174,7 +174,7 @@ def memstats_from_polls(rpc: DataFrame) -> DataFrame:
     The earliest poll of a second wins, then the smallest figures.
     """
     valid = rpc.dropna(subset=["alloc", "sys", "num_gc"])
-    label = utc_text(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+    label = utc_text(F.col("timestamp"))
     order = F.struct("timestamp", "alloc", "sys", "num_gc")
     best = (
         valid.withColumn("label", label)

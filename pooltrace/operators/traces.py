@@ -30,9 +30,10 @@ def parse_trace_lines(lines: DataFrame) -> DataFrame:
     stamp with surrounding white space removed.  Other columns pass through.
     """
     line = F.col("line")
-    # One regex match per line; the label parts sit at fixed offsets in the
-    # stamp and the message starts right after the stamp's first occurrence.
-    stamp = F.regexp_extract(line, _STAMP, 0)
+    # The label parts sit at fixed offsets in the stamp and the message starts
+    # right after its first occurrence.  A generated column keeps the optimizer
+    # from repeating the match wherever the stamp is used.
+    stamp = F.col("stamp")
     label = F.concat(
         year_from_path(F.col("file_path")),
         F.lit("-"),
@@ -40,10 +41,10 @@ def parse_trace_lines(lines: DataFrame) -> DataFrame:
         F.lit(" "),
         F.substring(stamp, 8, 5),
     )
-    after = F.substring(line, F.instr(line, stamp) + _STAMP_CHARS, 1 << 30)
+    after = F.substr(line, F.instr(line, stamp) + _STAMP_CHARS)
     return (
-        lines.withColumn("stamp", stamp)
-        .filter(F.col("stamp") != "")
+        lines.withColumn("stamp", F.explode(F.array(F.regexp_extract(line, _STAMP, 0))))
+        .filter(stamp != "")
         .withColumn("timestamp", label)
         .withColumn("message", strip_white_space(after))
         .drop("line", "stamp")

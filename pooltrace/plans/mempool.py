@@ -30,47 +30,49 @@ from pooltrace.schemas import (
     SNAPSHOTS,
     TRANSACTIONS,
 )
-from pooltrace.sinks.writers import read_table, write_json_lines, write_partitioned
+from pooltrace.sinks.writers import clear_partitions, read_table, write_json_lines, write_partitioned
 
 _MEMBERS = "map<string,variant>"
 SUMMARY_KIND = "summaries"
 TRANSACTION_KIND = "transactions"
 
 
-def _group_objects(status: str) -> Column:
-    """(status, transaction object) for every object two levels below one group."""
-    group = variant_field(F.col("pool"), f"$.{status}", _MEMBERS)
-    leaves = F.flatten(
-        F.transform(
-            F.coalesce(F.map_values(group), F.array()),
-            lambda sender: F.coalesce(
-                F.map_values(F.try_variant_get(sender, "$", _MEMBERS)), F.array()
-            ),
-        )
-    )
-    objects = F.filter(leaves, is_json_object)
-    return F.transform(objects, lambda tx: F.struct(F.lit(status).alias("pool_status"), tx.alias("tx")))
-
-
 def shred_records(envelopes: DataFrame) -> DataFrame:
     """One summary record per envelope followed by its transaction records.
 
     Summary records have a NULL ``pool_status``.  Columns: ``file_path,
     line_no, timestamp, pending_count, queued_count, pool_status, tx``.
+    Senders and transactions are unnested one level at a time, so no row holds
+    a second copy of a whole pool.
     """
-    pooled = env.with_pool(envelopes)
-    marker = F.array(
-        F.struct(F.lit(None).cast("string").alias("pool_status"), F.lit(None).cast("variant").alias("tx"))
-    )
-    records = F.concat(marker, *[_group_objects(g) for g in env.POOL_GROUPS])
-    return pooled.select(
-        "file_path",
-        "line_no",
-        "timestamp",
-        "pending_count",
-        "queued_count",
-        F.inline(records),
+    kept = ["file_path", "line_no", "timestamp", "pending_count", "queued_count"]
+    groups = [
+        F.struct(F.lit(g).alias("pool_status"), F.col("pool")[g].alias("group")) for g in env.POOL_GROUPS
+    ]
+    summary = F.struct(F.lit(None).cast("string").alias("pool_status"), F.lit(None).cast(_MEMBERS).alias("group"))
+    senders = (
+        env.with_pool(envelopes)
+        .select(*kept, F.inline(F.array(summary, *groups)))
+        .select(*kept, "pool_status", F.explode_outer("group").alias("sender_key", "sender"))
     )
+    members = variant_field(F.col("sender"), "$", _MEMBERS)
+    records = senders.select(*kept, "pool_status", F.explode_outer(members).alias("nonce_key", "tx"))
+    is_record = F.col("pool_status").isNull() | is_json_object(F.col("tx"))
+    return records.filter(is_record).drop("nonce_key")
+
+
+def _set_code_objects(group: Column) -> Column:
+    """Number of set-code transactions in one pool group."""
+
+    def is_set_code(tx):
+        kind = decode_hex_int(variant_field(tx, '$["type"]', "string"))
+        return is_json_object(tx) & (kind == F.lit(4))
+
+    def of_sender(total, sender):
+        txs = F.coalesce(F.map_values(F.try_variant_get(sender, "$", _MEMBERS)), F.array())
+        return total + F.size(F.filter(txs, is_set_code))
+
+    return F.coalesce(F.aggregate(F.map_values(group), F.lit(0), of_sender), F.lit(0))
 
 
 def line_snapshots(envelopes: DataFrame) -> DataFrame:
@@ -79,18 +81,13 @@ def line_snapshots(envelopes: DataFrame) -> DataFrame:
     The count is taken over the line's own transaction objects inside the
     row, so it needs no shuffle and repeated lines never add to each other.
     """
-    pooled = env.with_pool(envelopes)
-    objects = F.concat(*[_group_objects(g) for g in env.POOL_GROUPS])
-
-    def is_set_code(record):
-        return decode_hex_int(variant_field(record["tx"], '$["type"]', "string")) == F.lit(4)
-
     ts = iso_instant(F.col("timestamp"))
-    return pooled.select(
+    set_code = sum(_set_code_objects(F.col("pool")[g]) for g in env.POOL_GROUPS)
+    return env.with_pool(envelopes).select(
         ts.alias("snapshot_timestamp"),
         "pending_count",
         "queued_count",
-        F.size(F.filter(objects, is_set_code)).cast("bigint").alias("type4_tx_count"),
+        set_code.cast("bigint").alias("type4_tx_count"),
         F.col("file_path").alias("original_source_file"),
         utc_date(ts).alias("snapshot_date"),
     )
@@ -200,9 +197,11 @@ def build_mempool_tables(
 ) -> dict[str, int]:
     """Write the three typed tables partitioned by ``snapshot_date``.
 
-    Only the dates present in the input are replaced; an empty table is not
-    written.  Returns the number of rows written per table, counted during the
-    writes.  Each table re-reads only the shredded columns it needs.
+    Only the dates present in the input are replaced, in all three tables: one
+    that has no rows for such a date loses the rows of earlier runs.  An empty
+    table is not written.  Returns the number of rows written per table,
+    counted during the writes.  Each table re-reads only the shredded columns
+    it needs.
     """
     paths = table_paths(out_root)
     typed = txn.type_transactions(shredded_txs.select(*SHREDDED_TX.fieldNames()))
@@ -224,9 +223,29 @@ def build_mempool_tables(
             txn.explode_authorizations(typed), paths.authorizations, overwrite=overwrite
         ),
     }
+    if overwrite == "dynamic":
+        _clear_emptied_dates(paths, typed, txn.type_snapshots(shredded_summaries))
     return counts
 
 
+def _clear_emptied_dates(paths: MempoolTables, typed: DataFrame, snapshots: DataFrame) -> None:
+    """Clear what earlier runs left of dates that are in the input but not in a table's new rows.
+
+    Only dates come to the driver, one for each day of input.
+    """
+
+    def dates(rows: DataFrame) -> set:
+        return {r[0] for r in rows.select("snapshot_date").distinct().collect()}
+
+    filled = {
+        "transactions": (dates(typed), TRANSACTIONS),
+        "snapshots": (dates(snapshots), SNAPSHOTS),
+        "authorizations": (dates(txn.explode_authorizations(typed)), AUTHORIZATIONS),
+    }
+    given = set().union(*(own for own, _ in filled.values()))
+    for name, (own, schema) in filled.items():
+        if given - own:
+            clear_partitions(typed.sparkSession, getattr(paths, name), given - own, schema)
 
 
 def read_mempool_table(spark: SparkSession, out_root: str, name: str, partition_column=True):

@@ -55,6 +55,31 @@ def write_partitioned(
     return int(obs.get.get("n_rows", 0))
 
 
+def write_once(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
+    """Write a table unless an earlier run completed it.
+
+    A marker table beside it is written last, so that a broken write counts as none.
+    """
+    spark, marker = df.sparkSession, f"{path}-complete"
+    try:
+        spark.read.parquet(marker)
+    except AnalysisException:
+        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        spark.range(1).write.mode("overwrite").parquet(marker)
+
+
+def clear_partitions(
+    spark: SparkSession, path: str, dates: set, schema: T.StructType, partition_col: str = DATE_PARTITION
+) -> None:
+    """Overwrite the partitions of some dates, as far as they exist, with no rows."""
+    table = read_table(spark, path, schema, partition_col=partition_col)
+    filled = {r[0] for r in table.select(partition_col).distinct().collect()}
+    columns = T.StructType([f for f in schema.fields if f.name != partition_col])
+    for date in dates & filled:
+        name = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{path}/{partition_col}={name}")
+
+
 def replace_table(df: DataFrame, path: str, view: str | None = None) -> int:
     """Rebuild a table from scratch; nothing of earlier runs survives.
 

@@ -10,10 +10,8 @@ from pooltrace.operators.memstats import project_memstats_rpc
 from pooltrace.streaming.common import start
 
 DEFAULT_DELAY = "1 hour"
-# A poll more than this long after the previous one starts a new session; a
-# session window of gap g joins events less than g apart, hence the extra
-# microsecond.
-SESSION_GAP = "60 seconds 1 microsecond"
+# A poll more than this long after the previous one starts a new session.
+SESSION_GAP = "60 seconds"
 COLLECTOR = "memstats"
 
 
@@ -43,7 +41,12 @@ def collector_sessions(polls: DataFrame, delay: str = DEFAULT_DELAY) -> DataFram
 def stream_collector_sessions(
     polls: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY, trigger=None
 ) -> StreamingQuery:
-    """Append each closed session once to a Parquet sink."""
+    """Append each closed session once to a Parquet sink.
+
+    Polls are merged into sessions within each task before they meet under
+    the collector's key.
+    """
+    polls.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     writer = collector_sessions(polls, delay).writeStream.outputMode("append").format(
         "parquet"
     ).option("path", out)
