@@ -21,6 +21,7 @@ from pooltrace.operators import traces as tr
 from pooltrace.operators import transactions as txn
 from pooltrace.plans import mempool as mempool_plan
 from pooltrace.plans import memstats as memstats_plan
+from pooltrace.plans import panel
 from pooltrace.plans import traces as traces_plan
 from pooltrace.schemas import (
     AUTHORIZATIONS,
@@ -502,6 +503,17 @@ def pool_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.pool_churn(typed_transactions(spark, data_dir))
 
 
+def node_minute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool, discarded transactions and memory of every node, minute by minute."""
+    lines = _node_lines(spark, data_dir)
+    return panel.node_minute_panel(
+        type_snapshots(spark, data_dir),
+        typed_transactions(spark, data_dir),
+        traces_plan.classified_events(lines),
+        memstats_plan.valid_samples(lines),
+    )
+
+
 def pool_size_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute pool size from snapshot summaries."""
     return analytics.pool_size_series(type_snapshots(spark, data_dir))

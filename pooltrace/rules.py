@@ -41,5 +41,5 @@ REJECTION_RULES = [
 # Metric of an invalid transaction that no rule names.
 OTHER_REJECTION = "invalidation_other"
 
-# Category that the reference report ranks.
+# Category whose reasons are ranked.
 INVALIDATION_CATEGORY = "invalidation"

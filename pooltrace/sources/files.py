@@ -1,7 +1,7 @@
 """Readers of raw files: dumps, node logs and shredded JSON lines.
 
 Spark decompresses ``.gz`` by extension.  Paths may be files, globs or
-folders.  A text scan has no line numbers, so ``line_no`` is NULL unless the
+folders, which are read with all folders below them.  A text scan has no line numbers, so ``line_no`` is NULL unless the
 file is read whole (memory logs), where lines are numbered from the text.
 """
 
@@ -21,6 +21,11 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _file_path():
+    """Path of the file as it is on disk; Spark gives it as a URL, in which ``+`` is no space."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
 def _decoded(c):
     """Text with undecodable bytes dropped (they become U+FFFD, then go)."""
     return drop_replacement_chars(F.make_valid_utf8(c))
@@ -29,12 +34,12 @@ def _decoded(c):
 def read_text_lines(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
     """Lines of plain or gzip text files as ``file_path, line_no, line``."""
     prepare(spark)
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(_paths(paths))
     return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        _file_path(),
         F.lit(None).cast("bigint").alias("line_no"),
         _decoded(F.col("value")).alias("line"),
     )
@@ -46,14 +51,14 @@ def read_numbered_lines(spark: SparkSession, paths, glob: str | None = None) ->
     Used for memory logs, whose records span lines; each file is one task.
     """
     prepare(spark)
-    reader = spark.read.format("text").option("wholetext", "true")
+    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(_paths(paths))
     text = _decoded(F.col("value"))
     body = F.regexp_replace(text, r"\n\z", "")
     lines = df.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        _file_path(),
         F.posexplode(F.split(body, "\n")).alias("idx", "line"),
     )
     return lines.select("file_path", (F.col("idx") + 1).cast("bigint").alias("line_no"), "line")

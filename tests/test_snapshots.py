@@ -8,7 +8,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pooltrace import jobs
+from pooltrace.operators import analytics
 from pooltrace.operators.snapshots import nonce_gaps, pool_churn, snapshot_reconciliation
+from pooltrace.plans import memstats as memstats_plan
 
 START = dt.datetime(2025, 5, 4)
 TXS = (
@@ -99,3 +102,27 @@ def test_snapshot_reconciliation(spark, rows):
         reported = [max((s[i] for s in own), default=None) for i in (2, 3)]
         diffs = [None if x is None else x - n for x, n in zip(reported, (pending, queued))]
         assert tuple(r[2:]) == (len(own), *reported, len(txs), pending, queued, *diffs)
+
+
+def test_panel_equals_the_reports_of_each_node(spark, sf_small):
+    panel = jobs.node_minute_panel(spark, sf_small).collect()
+    assert len({(r.node, r.minute) for r in panel}) == len(panel)
+
+    def total(column):
+        return sum(r[column] for r in panel)
+
+    typed = jobs.typed_transactions(spark, sf_small).filter("snapshot_timestamp is not null")
+    assert total("n_observations") == typed.count()
+    assert total("n_type4") == typed.filter("is_eip7702").count()
+    sizes = jobs.pool_size_series(spark, sf_small).collect()
+    assert total("n_snapshots") == sum(r.n_snapshots for r in sizes)
+    events = jobs.build_trace_metrics(spark, sf_small).filter("timestamp not like '%02-30%'")
+    assert total("n_events") == events.selectExpr("sum(count)").first()[0]
+
+    # One node's lines alone give its memory samples.
+    lines = spark.read.parquet(f"{sf_small}/node_log_lines.parquet")
+    node = next(r.node for r in panel if r.n_samples)
+    own = analytics.memory_hourly(memstats_plan.memstats_table(lines.filter(f"file_path like '%/{node}/%'"))).collect()
+    assert sum(r.n_samples for r in own) == sum(r.n_samples for r in panel if r.node == node)
+    means = sum(r.avg_alloc_bytes * r.n_samples for r in panel if r.node == node and r.n_samples)
+    assert means == pytest.approx(sum(r.avg_alloc_bytes * r.n_samples for r in own))

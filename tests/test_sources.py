@@ -10,6 +10,7 @@ from pathlib import Path
 from pooltrace.operators import envelopes as env
 from pooltrace.plans import memstats as memstats_plan
 from pooltrace.plans import traces as traces_plan
+from pooltrace.plans.ingest import ingest_folders, rows_by_file
 from pooltrace.sources import files
 from pooltrace.sources.logs import source_file_names
 
@@ -57,3 +58,24 @@ def test_log_folder_selection_and_metrics(spark):
     assert names == {"memstats.log": 6, "memstats.log.2.gz": 5}
     table = [(r.timestamp, r.alloc_bytes, r.source_file) for r in memstats_plan.memstats_table(mem).collect()]
     assert table == [("2025-05-04T10:00:00+02:00", 5, "memstats.log")]
+
+
+def test_folders_go_into_all_tables_under_their_own_names(spark, tmp_path):
+    dumps, logs = tmp_path / "dumps" / "node1", tmp_path / "logs" / "node1"
+    dumps.mkdir(parents=True)
+    logs.mkdir(parents=True)
+    # Made-up telemetry in files with unusual names.
+    pool = {"pending": {"0xA": {"1": {"hash": "0x1", "type": "0x4"}, "2": {"hash": "0x2"}}}}
+    _write(dumps / "2025-05-04.log", json.dumps({"timestamp": "2025-05-04T10:00:00+00:00", "snapshot": pool}) + "\nbad\n")
+    trace = 'TRACE[05-04|10:00:01.120] Discarding invalid transaction err="nonce too low"\n'
+    _write(logs / "geth a%20b+c.log.gz", trace, compress=True)
+    _write(logs / "memstats ä.log", '2025-05-04T10:00:00+02:00 {"Alloc":5,"Sys":6,"NumGC":1}\n')
+    out = f"{tmp_path}/tables"
+    counts = ingest_folders(spark, f"{tmp_path}/dumps", f"{tmp_path}/logs", out)
+    assert counts["dump_lines_skipped"] == 1
+    assert sorted(map(tuple, rows_by_file(spark, out).collect())) == [
+        ("geth_metrics", "geth a%20b+c.log.gz", 1),
+        ("memstats", "memstats ä.log", 1),
+        ("snapshots", "2025-05-04.log", 1),
+        ("transactions", "2025-05-04.log", 2),
+    ]
