@@ -26,9 +26,10 @@ from pooltrace.llm.common import stored
 
 CENTROIDS = 48
 MIN_CANDIDATES = 5000
+MIN_SHARE = 0.45
 MAX_SAMPLE = 20_000
 ROUNDS = 12
-BLOCK = 4096
+BLOCK = 2048
 
 
 def usable(vector: Column) -> Column:
@@ -105,22 +106,19 @@ def _ranked(count: int):
     """Exact cosines of a block of queries with a block of vectors; each query's best."""
 
     def rank(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found: list[tuple[int, int, float]] = []
-        if len(vectors) and len(queries):
-            ids, rows = vectors["vec_id"].to_numpy(), np.stack(vectors["vector"].to_list()).astype(np.float64)
-            lengths = np.sqrt((rows * rows).sum(axis=1))
-            unit = rows / lengths[:, None]
-            for query, vector in zip(queries["query_id"].tolist(), queries["vector"]):
-                vector = vector.astype(np.float64)
-                length = np.sqrt((vector * vector).sum())
-                rough = unit @ (vector / length)
-                best = min(count + 1, len(rough))
-                near = np.flatnonzero(rough >= np.partition(rough, -best)[-best] - 1e-9)
-                # Summed alike for each pair, so that equal vectors get equal scores.
-                scores = (rows[near] * vector).sum(axis=1) / (lengths[near] * length)
-                order = [i for i in np.lexsort((ids[near], -scores)) if ids[near[i]] != query][:count]
-                found += [(query, int(ids[near[i]]), float(scores[i])) for i in order]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+        if vectors.empty or queries.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids, asked = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+        rows, wanted = (np.stack(t["vector"].to_list()).astype(np.float64) for t in (vectors, queries))
+        lengths, sizes = (np.sqrt((x * x).sum(axis=1)) for x in (rows, wanted))
+        rough = (wanted / sizes[:, None]) @ (rows / lengths[:, None]).T
+        best = min(count + 1, len(ids))  # one more, as a query may find itself
+        least = np.partition(rough, -best, axis=1)[:, -best]
+        query, near = np.nonzero(rough >= least[:, None] - 1e-9)
+        # Summed alike for each pair, so that equal vectors get equal scores.
+        scores = (rows[near] * wanted[query]).sum(axis=1) / (lengths[near] * sizes[query])
+        found = pd.DataFrame({"query_id": asked[query], "vec_id": ids[near], "score": scores})
+        return found[found["query_id"] != found["vec_id"]]
 
     return rank
 
@@ -131,6 +129,7 @@ def nearest(
     count: int,
     centroids: int = CENTROIDS,
     min_candidates: int = MIN_CANDIDATES,
+    min_share: float = MIN_SHARE,
     max_sample: int = MAX_SAMPLE,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``count`` nearest found of every query.
@@ -139,7 +138,10 @@ def nearest(
     vector``, all vectors being of one length; a query never finds the vector
     with its own id.  ``score`` is the cosine in double precision, and of
     equal scores the smaller ``vec_id`` comes first.  Vectors without a
-    direction take no part and neither do rows without an id.  Centroids are
+    direction take no part and neither do rows without an id.  A query visits
+    at least ``min_candidates`` vectors and the share ``min_share`` of all.
+    Vectors with little structure need a large share for a good recall, those
+    in clear groups far less.  Centroids are
     fitted to at most ``max_sample`` vectors; every vector is indexed.
     """
     spark = vectors.sparkSession
@@ -167,9 +169,11 @@ def nearest(
     for row in entries.groupBy("cell").count().collect():
         sizes[row["cell"]] = row["count"]
 
+    enough = max(min_candidates, int(np.ceil(min_share * sizes.sum())))
+
     @F.pandas_udf("array<int>")
     def walk(rows: pd.Series) -> pd.Series:
-        return pd.Series(list(index.walks(_unit(rows), sizes, min_candidates)))
+        return pd.Series(list(index.walks(_unit(rows), sizes, enough)))
 
     visits = stored(
         queries.select("query_id", "vector", F.explode(walk("vector")).alias("cell")), "index-visits"
