@@ -31,9 +31,9 @@ STEP = 4  # segments from one chunk to the next
 GAP = bytes(WIDTH - 1)
 PIECE = 1 << 19  # bytes of text looked at together
 
-MAX_ROWS_PER_CLASS = 1000
+MAX_ROWS_PER_CLASS = 3000
 MAX_TRAINING_CHUNKS = 24
-TRAINING_STEPS = 700
+TRAINING_STEPS = 1000
 BATCH = 24
 LEARNING_RATE = 0.004
 DECAY = 1e-4
