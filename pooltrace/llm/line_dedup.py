@@ -24,7 +24,8 @@ from pooltrace.llm.common import small_batches, stored
 
 MIN_WORDS = 5
 
-_LINES = "doc_id long, text_hash long, start long, stop long, digest binary"
+# Ids travel as text, as pandas would turn long ones into floats beside a null.
+_LINES = "doc_id string, text_hash long, start long, stop long, digest binary"
 
 
 def _lines_of(min_words: int):
@@ -52,8 +53,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     includes its line end.  Documents that keep all their lines have no row.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").filter("text != ''")
-    lines = stored(texts.mapInPandas(_lines_of(min_words), _LINES), "line-digests")
+    texts = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_hash"), "text").filter("text != ''")
+    found = texts.mapInPandas(_lines_of(min_words), _LINES)
+    lines = stored(found.withColumn("doc_id", F.col("doc_id").cast("long")), "line-digests")
     # Ids come first in the order of a struct, but a null id would too.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start")
     firsts = (
