@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
 UNKNOWN = 0
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 250_000
 MAX_REMEMBERED_CHARS = 48
 
 codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
