@@ -1,9 +1,14 @@
 """Remove passages that repeat across a corpus, by hashing lines.
 
 Each line is normalised (lower case, single spaces) and reduced to a 128-bit
-digest.  Of all lines with one digest, the first stays: the one in the
-document with the smallest id, and there the one nearest to the start.  The
-others are cut out, and their offsets in the original text are kept.
+digest.  A line of few words says too little alone, so it is hashed together
+with the lines after it, up to the least number of words.  These units
+overlap: one starts at every line, so a passage of short lines is found
+whatever stands before it.
+
+Of all units with one digest, the first stays: the one in the document with
+the smallest id, and there the one nearest to the start.  The others are cut
+out, and their offsets in the original text are kept.
 
 Only digests and positions are shuffled to find the repeats.  The count of a
 digest is aggregated before the shuffle, and the join that looks digests up
@@ -12,52 +17,119 @@ may be split, so a line found in every document does no harm.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from pooltrace.llm.common import small_batches, stored
 
 MIN_WORDS = 5
 
+# Scripts without spaces: two characters of Chinese or Japanese count as a word,
+# and five of Thai, Lao, Burmese or Khmer.
+_UNSPACED_WORD = re.compile(
+    "[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2}"
+    "|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{5}"
+)
+
 # Ids travel as text, as pandas would turn long ones into floats beside a null.
 _LINES = "doc_id string, text_hash long, start long, stop long, digest binary"
+_SPANS = ArrayType(StructType().add("start", "long").add("stop", "long"))
 
 
-def _lines_of(min_words: int):
+def _lines(text: str) -> Iterator[tuple[int, int, str, int]]:
+    """Start, stop, normalised text and number of words of each line that is not blank.
+
+    A line includes its line end and the blank lines after it, the first one
+    also those before it.
+    """
+    line, start, at = None, 0, 0
+    for raw in text.split("\n"):
+        words = raw.lower().split()
+        if words:
+            if line:
+                yield start, at, *line
+                start = at
+            joined = " ".join(words)
+            line = joined, len(words) if joined.isascii() else max(len(words), len(_UNSPACED_WORD.findall(joined)))
+        at += len(raw) + 1
+    if line:
+        yield start, len(text), *line
+
+
+def _units(sizes: list[int], min_words: int) -> set[tuple[int, int]]:
+    """First and last line of each unit of at least ``min_words`` words.
+
+    A unit starts at every line and takes in as many lines after it as it
+    needs.  Short lines are also joined backwards, so that the last ones of a
+    passage are in a unit that ends with it; only at the end of the text may
+    such a unit start with a long line.
+    """
+    units, count = set(), len(sizes)
+    for first in range(count):
+        last, words = first, sizes[first]
+        while words < min_words and last + 1 < count:
+            last += 1
+            words += sizes[last]
+        if words >= min_words:
+            units.add((first, last))
+    for last in range(count):
+        first, words = last, sizes[last]
+        while words < min_words and first > 0:
+            first -= 1
+            words += sizes[first]
+        if first < last and words >= min_words and (sizes[first] < min_words or last == count - 1):
+            units.add((first, last))
+    return units
+
+
+def _units_of(min_words: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
-                start = 0
-                for line in text.split("\n"):
-                    stop = min(start + len(line) + 1, len(text))
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
-                        found.append((doc_id, text_hash, start, stop, digest))
-                    start = stop
+                lines = list(_lines(text))
+                for first, last in _units([size for *_, size in lines], min_words):
+                    unit = "\n".join(line for _, _, line, _ in lines[first : last + 1])
+                    digest = xxhash.xxh3_128_digest(unit.encode("utf-8", "replace"))
+                    found.append((doc_id, text_hash, lines[first][0], lines[last][1], digest))
             yield pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "stop", "digest"])
 
     return cut
 
 
+@F.pandas_udf(_SPANS)
+def _disjoint(removed: pd.Series) -> pd.Series:
+    """Spans in order, each without what those before it cover."""
+    results = []
+    for spans in removed:
+        result, at = [], 0
+        for span in spans:
+            if span["stop"] > at:
+                result.append({"start": max(span["start"], at), "stop": span["stop"]})
+                at = span["stop"]
+        results.append(result)
+    return pd.Series(results, dtype=object)
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id, text_hash, removed``: the lines to cut out of each document.
 
-    ``removed`` lists ``start, stop`` offsets in code points, in order; a line
-    includes its line end.  Documents that keep all their lines have no row.
+    ``removed`` lists ``start, stop`` offsets in code points, in order and
+    without overlaps; a line includes its line end and blank lines after it.
+    Documents that keep all their lines have no row.
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_hash"), "text").filter("text != ''")
-    found = texts.mapInPandas(_lines_of(min_words), _LINES)
+    found = texts.mapInPandas(_units_of(min_words), _LINES)
     lines = stored(found.withColumn("doc_id", F.col("doc_id").cast("long")), "line-digests")
     # Ids come first in the order of a struct, but a null id would too.
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start", "stop")
     firsts = (
         lines.groupBy("digest")
         .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
@@ -65,8 +137,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select("digest", "first")
     )
     later = lines.join(stored(firsts, "repeated-lines"), "digest").filter(~place.eqNullSafe(F.col("first")))
-    span = F.struct("start", "stop")
-    return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("removed"))
+    # A unit that overlaps the one that stays loses only what lies behind it.
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
+    span = F.struct(start.alias("start"), "stop")
+    spans = later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("removed"))
+    return spans.withColumn("removed", _disjoint("removed"))
 
 
 @F.pandas_udf(StringType())
@@ -88,7 +164,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     ``doc`` is the whole row as it came, ``text`` what is left of its text and
     ``removed`` the offsets that were cut out of the original, empty if none.
-    Lines of fewer than ``min_words`` words stay, as they repeat by chance.
+    A line of fewer than ``min_words`` words goes only if lines beside it
+    repeat with it, as alone it repeats by chance.
     Null and empty texts come back unchanged.  Rows that repeat both id and
     text are one document and get the same result; rows without an id come
     after all others in the order that decides which line is first.
@@ -101,5 +178,5 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     return rows.join(spans, same, "left").select(
         "doc",
         _without(F.col("doc.text"), F.col("removed")).alias("text"),
-        F.coalesce("removed", F.array().cast("array<struct<start:bigint,stop:bigint>>")).alias("removed"),
+        F.coalesce("removed", F.array().cast(_SPANS)).alias("removed"),
     )

@@ -28,3 +28,30 @@ def test_odd_documents(spark):
     assert texts[7] == "\n".join([sentence(7), sentence(8), ""]) and texts[8] == ""
     assert len([r for r in rows if r.doc.doc_id == 7 and r.text == texts[7]]) == 2
     assert without_repeated_lines(no_documents(spark)).count() == 0
+
+
+def _texts(spark, *texts):
+    rows = without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in rows:
+        stops = [0] + [stop for _, stop in row.removed]
+        assert all(before <= start < stop for before, (start, stop) in zip(stops, row.removed))
+    return [r.text for r in sorted(rows, key=lambda r: r.doc.doc_id)]
+
+
+def test_passages_of_short_lines(spark):
+    poem = "".join(f"{sentence(i, 1 + i % 4)}\n" for i in range(40))
+    new = [sentence(i) for i in range(50, 54)]
+    first, second = f"one\n{poem}{new[0]}", f"some other\nlines\n\n{poem}{new[1]}"
+    assert _texts(spark, first, second) == [first, f"some other\nlines\n\n{new[1]}"]
+    # A lone short line stays, a copy goes to its last line.
+    lone, copied = f"{new[0]}\nThe end\n{new[1]}\nBye", f"{new[2]}\nThe end\n{new[3]}"
+    assert _texts(spark, lone, copied, lone) == [lone, copied, ""]
+    # Within one text, the first of overlapping repeats stays whole.
+    assert _texts(spark, "la\n" * 12) == ["la\n" * 5]
+
+
+def test_scripts_without_spaces(spark):
+    # Made-up lines: what matters is that they have no spaces.
+    chinese, thai = "今天我们一起去公园看花然后回家吃饭", "วันนี้เราไปเดินเล่นที่สวนสาธารณะด้วยกัน"
+    first, second = f"{chinese}\n{thai}\n{sentence(1)}", f"{thai}\n{sentence(2)}\n{chinese}"
+    assert _texts(spark, first, second) == [first, f"{sentence(2)}\n"]
