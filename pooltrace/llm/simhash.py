@@ -131,25 +131,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int) -> DataFrame:
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 and doc_id is not null")
+def _one_row_per_text(docs: DataFrame) -> DataFrame:
+    """Only one of the rows that repeat both id and text, no id being an id as well."""
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     repeated = stored(ids.select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
     if repeated.isEmpty():
         return docs
-    same = docs["doc_id"] == repeated["repeated_id"]
+    same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
     rows = docs.join(repeated, same, "left_semi")
-    chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.xxhash64("text")).alias("row"))
+    chosen = rows.groupBy("doc_id", F.xxhash64("text")).agg(F.first(F.struct("*")).alias("row"))
     return docs.join(repeated, same, "left_anti").unionByName(chosen.select("row.*"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Rows of ``docs(doc_id, text, ...)``, only one of each near-duplicate group.
 
-    The smallest ``doc_id`` stays.  Rows that repeat an id are one document;
-    of their texts, that with the smallest hash stands for it.  Rows without
-    an id stay, as nothing tells them apart.
+    The smallest ``doc_id`` stays, and of different texts with that id the one
+    with the smallest hash.  Rows without an id come after all others.  One row
+    with neither id nor text stays, as it is a copy of no document.
     """
-    docs = _one_row_per_id(docs)
-    groups = near_duplicate_groups(docs, shingle_words)
-    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("other_id"))
-    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
+    docs = _one_row_per_text(docs)
+    # A null id would come first in the order of a struct.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    known = docs.filter("doc_id is not null or text is not null").select(place.alias("doc_id"), "text")
+    others = (
+        near_duplicate_groups(known, shingle_words)
+        .filter("doc_id != component_id")
+        .select(F.col("doc_id.doc_id").alias("other_id"), F.col("doc_id.text_hash").alias("other_hash"))
+    )
+    same = docs["doc_id"].eqNullSafe(others["other_id"]) & (F.xxhash64(docs["text"]) == others["other_hash"])
+    return docs.join(others, same, "left_anti")

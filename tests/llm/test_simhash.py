@@ -70,3 +70,10 @@ def test_near_copies_are_linked(spark):
     rows = [(10, text), (11, text + " more"), (12, sentence(2, 3000))]
     groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3)
     assert {r.doc_id: r.component_id for r in groups.collect()} == {10: 10, 11: 10, 12: 12}
+
+
+def test_texts_tell_rows_apart_where_ids_do_not(spark):
+    a, b, c, d = (sentence(i, 300) for i in range(4))
+    rows = [(1, a), (1, b), (1, b), (2, b), (None, a), (None, c), (None, c), (None, d), (3, d), (None, None), (None, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (3, d), (None, None)])
