@@ -46,10 +46,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, tokens``: packed ids of every document of the mix."""
+    """``doc_id, n_tokens, tokens, decoded_sha256`` of every document of the mix.
+
+    ``tokens`` holds packed ids, and the digest is that of the text they decode to.
+    """
     small_batches(spark)
-    tokens = docs.select("doc_id", prefix_tokenizer.encoded(F.col("text"), jobs.tokenizer_model()).alias("tokens"))
-    return tokens.select("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
+    model = jobs.tokenizer_model()
+    tokens = docs.select("doc_id", prefix_tokenizer.encoded(F.col("text"), model).alias("tokens"))
+    return tokens.select(
+        "doc_id",
+        (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        "tokens",
+        F.sha2(prefix_tokenizer.decoded(F.col("tokens"), model), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
@@ -57,7 +66,7 @@ STAGES = [
     ("SimHash near-dedup", drop_near_duplicates),
     ("substring dedup", cut_repeated_passages),
     ("mixing sources to target weights", mix_sources),
-    ("SentencePiece encoding", tokenize),
+    ("SentencePiece encoding and decoding", tokenize),
 ]
 
 

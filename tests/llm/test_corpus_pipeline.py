@@ -1,10 +1,12 @@
 """Stages of the corpus pipeline on odd tables."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.documents import no_documents, odd_documents
+from tests.llm.documents import no_documents, odd_documents, sentence
 
 
 @pytest.fixture
@@ -28,3 +30,10 @@ def test_stages_keep_the_columns(spark, folder, make):
 def test_whole_run(spark, folder):
     tokens = corpus_pipeline.run(spark, folder)
     assert tokens.filter("n_tokens < 2").count() == 0 and tokens.count() > 0
+
+
+def test_tokens_decode_to_the_text(spark, folder):
+    texts = {1: sentence(1), 2: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = corpus_pipeline.tokenize(spark, docs, folder).collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
