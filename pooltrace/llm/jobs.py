@@ -43,7 +43,7 @@ def _held_out(parts: int, part: int) -> Column:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line already has."""
-    cleaned = line_dedup.without_repeated_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = line_dedup.without_repeated_passages(load(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc.doc_id", "text", "removed")
 
 

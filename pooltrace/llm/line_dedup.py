@@ -1,18 +1,19 @@
-"""Remove passages that repeat across a corpus, by hashing lines.
+"""Remove passages that repeat across a corpus, by hashing phrases of its lines.
 
-Each line is normalised (lower case, single spaces) and reduced to a 128-bit
-digest.  A line of few words says too little alone, so it is hashed together
-with the lines after it, up to the least number of words.  These units
-overlap: one starts at every line, so a passage of short lines is found
-whatever stands before it.
+Lines are cut into phrases: at punctuation, and after twelve words without
+any.  Phrases are normalised (lower case, single spaces) and joined into
+passages of at least `MIN_WORDS` words.  One passage starts at every phrase and
+one ends at every line end, so a copied paragraph is found wherever in a line it
+starts, while short lines that many texts share stay.  Each passage is reduced
+to a 128-bit digest.
 
-Of all units with one digest, the first stays: the one in the document with
+Of all passages with one digest, the first stays: the one in the document with
 the smallest id, and there the one nearest to the start.  The others are cut
 out, and their offsets in the original text are kept.
 
-Only digests and positions are shuffled to find the repeats.  The count of a
-digest is aggregated before the shuffle, and the join that looks digests up
-may be split, so a line found in every document does no harm.
+Only digests and positions are shuffled to find the repeats.  They are
+aggregated before the shuffle, and the join that looks digests up may be split,
+so a passage found in every document does no harm.
 """
 
 from __future__ import annotations
@@ -20,15 +21,23 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from pooltrace.llm.common import small_batches, stored
 
-MIN_WORDS = 5
+MIN_WORDS = 25
+
+# Marks that end a phrase: some before white space only, wide ones anywhere.
+_WIDE = "\u3002\uff01\uff1f\uff0c\u3001\uff1b\uff1a"
+_WORD = rf"(?:[^\s{_WIDE}]++[{_WIDE}]*+|[{_WIDE}]++)"
+_PHRASE = re.compile(
+    rf"[^\S\n]*+(?:{_WORD}(?<![.!?,;:|{_WIDE}])[^\S\n]++(?=\S)){{0,11}}{_WORD}(?:[^\S\n]*+\n)*+"
+)
 
 # Scripts without spaces: two characters of Chinese or Japanese count as a word,
 # and five of Thai, Lao, Burmese or Khmer.
@@ -37,146 +46,152 @@ _UNSPACED_WORD = re.compile(
     "|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{5}"
 )
 
+ROWS_AT_ONCE = 100_000
+
 # Ids travel as text, as pandas would turn long ones into floats beside a null.
-_LINES = "doc_id string, text_hash long, start long, stop long, digest binary"
+_PASSAGES = "doc_id string, text_hash long, start int, stop int, high long, low long"
 _SPANS = ArrayType(StructType().add("start", "long").add("stop", "long"))
+_CLEANED = StructType().add("text", "string").add("removed", _SPANS)
 
 
-def _lines(text: str) -> Iterator[tuple[int, int, str, int]]:
-    """Start, stop, normalised text and number of words of each line that is not blank.
+def _n_words(phrase: str) -> int:
+    n = phrase.count(" ") + 1
+    return n if phrase.isascii() else max(n, len(_UNSPACED_WORD.findall(phrase)))
 
-    A line includes its line end and the blank lines after it, the first one
-    also those before it.
-    """
-    line, start, at = None, 0, 0
-    for raw in text.split("\n"):
-        words = raw.lower().split()
-        if words:
-            if line:
-                yield start, at, *line
-                start = at
-            joined = " ".join(words)
-            line = joined, len(words) if joined.isascii() else max(len(words), len(_UNSPACED_WORD.findall(joined)))
-        at += len(raw) + 1
-    if line:
-        yield start, len(text), *line
-
-
-def _units(sizes: list[int], min_words: int) -> set[tuple[int, int]]:
-    """First and last line of each unit of at least ``min_words`` words.
-
-    A unit starts at every line and takes in as many lines after it as it
-    needs.  Short lines are also joined backwards, so that the last ones of a
-    passage are in a unit that ends with it; only at the end of the text may
-    such a unit start with a long line.
+
+def _passages(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """Start, stop and normalised text of every passage of a text.
+
+    A phrase includes the white space before it and the line ends after it.
     """
-    units, count = set(), len(sizes)
+    places, line_ends, words, sizes, phrases = [], [], [0], [0], []
+    for match in _PHRASE.finditer(text, len(text) - len(text.lstrip()), len(text.rstrip())):
+        phrase = " ".join(match[0].lower().split())
+        places.append(match.start())
+        words.append(words[-1] + _n_words(phrase))
+        phrases.append(phrase.encode("utf-8", "replace"))
+        sizes.append(sizes[-1] + len(phrases[-1]) + 1)
+        if match[0][-1] == "\n":
+            line_ends.append(len(phrases))
+    count, joined = len(phrases), b" ".join(phrases)
+    places = [0, *places[1:], len(text)]
+
+    def passage(first: int, stop: int) -> tuple[int, int, bytes]:
+        return places[first], places[stop], joined[sizes[first] : sizes[stop] - 1]
+
+    stop = 0
     for first in range(count):
-        last, words = first, sizes[first]
-        while words < min_words and last + 1 < count:
-            last += 1
-            words += sizes[last]
-        if words >= min_words:
-            units.add((first, last))
-    for last in range(count):
-        first, words = last, sizes[last]
-        while words < min_words and first > 0:
-            first -= 1
-            words += sizes[first]
-        if first < last and words >= min_words and (sizes[first] < min_words or last == count - 1):
-            units.add((first, last))
-    return units
-
-
-def _units_of(min_words: int):
+        while stop < count and words[stop] - words[first] < min_words:
+            stop += 1
+        if words[stop] - words[first] < min_words:
+            break
+        yield passage(first, stop)
+    first = 0
+    for stop in [*line_ends, count]:
+        while first < stop and words[stop] - words[first + 1] >= min_words:
+            first += 1
+        # With one phrase less it must be long enough too, or it is among those above.
+        if stop and words[stop - 1] - words[first] >= min_words:
+            yield passage(first, stop)
+
+
+def _passages_of(min_words: int):
+    def table(found: list[tuple], digests: list[bytes]) -> pd.DataFrame:
+        rows = pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "stop"])
+        rows[["high", "low"]] = np.frombuffer(b"".join(digests), ">i8").reshape(-1, 2).astype(np.int64)
+        return rows
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found, digests = [], []
             for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
-                lines = list(_lines(text))
-                for first, last in _units([size for *_, size in lines], min_words):
-                    unit = "\n".join(line for _, _, line, _ in lines[first : last + 1])
-                    digest = xxhash.xxh3_128_digest(unit.encode("utf-8", "replace"))
-                    found.append((doc_id, text_hash, lines[first][0], lines[last][1], digest))
-            yield pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "stop", "digest"])
+                for start, stop, passage in _passages(text, min_words):
+                    found.append((doc_id, text_hash, start, stop))
+                    digests.append(xxhash.xxh3_128_digest(passage))
+                    if len(found) == ROWS_AT_ONCE:
+                        yield table(found, digests)
+                        found, digests = [], []
+            yield table(found, digests)
 
     return cut
 
 
-@F.pandas_udf(_SPANS)
-def _disjoint(removed: pd.Series) -> pd.Series:
-    """Spans in order, each without what those before it cover."""
-    results = []
-    for spans in removed:
-        result, at = [], 0
-        for span in spans:
-            if span["stop"] > at:
-                result.append({"start": max(span["start"], at), "stop": span["stop"]})
-                at = span["stop"]
-        results.append(result)
-    return pd.Series(results, dtype=object)
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, text_hash, repeats``: where each document repeats what came before.
 
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, text_hash, removed``: the lines to cut out of each document.
-
-    ``removed`` lists ``start, stop`` offsets in code points, in order and
-    without overlaps; a line includes its line end and blank lines after it.
-    Documents that keep all their lines have no row.
+    ``repeats`` lists ``start, stop`` offsets in code points, in order; they may
+    overlap.  Documents that repeat nothing have no row.
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_hash"), "text").filter("text != ''")
-    found = texts.mapInPandas(_units_of(min_words), _LINES)
-    lines = stored(found.withColumn("doc_id", F.col("doc_id").cast("long")), "line-digests")
+    found = texts.mapInPandas(_passages_of(min_words), _PASSAGES)
+    passages = stored(found.withColumn("doc_id", F.col("doc_id").cast("long")), "passage-digests")
     # Ids come first in the order of a struct, but a null id would too.
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start", "stop")
     firsts = (
-        lines.groupBy("digest")
+        passages.groupBy("high", "low")
         .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
         .filter("n > 1")
-        .select("digest", "first")
+        .select("high", "low", "first")
     )
-    later = lines.join(stored(firsts, "repeated-lines"), "digest").filter(~place.eqNullSafe(F.col("first")))
-    # A unit that overlaps the one that stays loses only what lies behind it.
+    later = passages.join(stored(firsts, "repeated-passages"), ["high", "low"]).filter(~place.eqNullSafe(F.col("first")))
+    # A passage that overlaps the one that stays loses only what lies behind it.
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start"))
-    span = F.struct(start.alias("start"), "stop")
-    spans = later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("removed"))
-    return spans.withColumn("removed", _disjoint("removed"))
-
-
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    kept = []
-    for text, spans in zip(texts, removed):
-        if text is not None and spans is not None:
-            parts, at = [], 0
-            for span in spans:
-                parts.append(text[at : span["start"]])
-                at = span["stop"]
-            text = "".join([*parts, text[at:]])
-        kept.append(text)
-    return pd.Series(kept, dtype=object)
-
-
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start")).cast("long")
+    span = F.struct(start.alias("start"), F.col("stop").cast("long").alias("stop"))
+    return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("repeats"))
+
+
+def cut_out(text: str, repeats: list[tuple[int, int]]) -> tuple[str, list[dict]]:
+    """A text without some spans, given in order, and the offsets that were cut.
+
+    Spans that overlap or touch are cut as one.  A cut that starts within a
+    line leaves the end of its last line.
+    """
+    merged: list[list[int]] = []
+    for start, stop in repeats:
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], stop)
+        elif start < stop:
+            merged.append([start, stop])
+    parts, removed, at = [], [], 0
+    for start, stop in merged:
+        if start and text[start - 1] != "\n":
+            last = stop
+            while text[last - 1].isspace():
+                last -= 1
+            line_end = text.find("\n", last, stop)
+            stop = line_end if line_end >= 0 else stop
+        parts.append(text[at:start])
+        removed.append({"start": start, "stop": stop})
+        at = stop
+    return "".join([*parts, text[at:]]), removed
+
+
+@F.pandas_udf(_CLEANED)
+def _without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+    results = [
+        (text, []) if text is None or spans is None else cut_out(text, [(s["start"], s["stop"]) for s in spans])
+        for text, spans in zip(texts, repeats)
+    ]
+    return pd.DataFrame(results, columns=["text", "removed"], dtype=object)
+
+
+def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc, text, removed`` for every row of ``docs(doc_id, text, ...)``.
 
     ``doc`` is the whole row as it came, ``text`` what is left of its text and
     ``removed`` the offsets that were cut out of the original, empty if none.
-    A line of fewer than ``min_words`` words goes only if lines beside it
-    repeat with it, as alone it repeats by chance.
+    What repeats over fewer than ``min_words`` words stays, as it repeats by
+    chance or by custom.
     Null and empty texts come back unchanged.  Rows that repeat both id and
     text are one document and get the same result; rows without an id come
-    after all others in the order that decides which line is first.
+    after all others in the order that decides which passage is first.
     """
-    spans = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "removed"
+    spans = repeated_passages(docs, min_words).select(
+        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "repeats"
     )
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_hash"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("row_hash") == F.col("cut_hash"))
-    return rows.join(spans, same, "left").select(
-        "doc",
-        _without(F.col("doc.text"), F.col("removed")).alias("text"),
-        F.coalesce("removed", F.array().cast(_SPANS)).alias("removed"),
-    )
+    cleaned = rows.join(spans, same, "left").select("doc", _without(F.col("doc.text"), F.col("repeats")).alias("cleaned"))
+    return cleaned.select("doc", "cleaned.text", "cleaned.removed")
