@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines out of documents that an earlier document already has."""
-    cleaned = line_dedup.without_repeated_lines(docs)
+    cleaned = line_dedup.without_repeated_passages(docs)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return cleaned.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
