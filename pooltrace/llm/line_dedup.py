@@ -1,7 +1,7 @@
 """Remove passages that repeat across a corpus, by hashing phrases of its lines.
 
-Lines are cut into phrases: at punctuation, and after twelve words without
-any.  Phrases are normalised (lower case, single spaces) and joined into
+Lines are cut into phrases: at the end of a sentence, at other punctuation after
+four words, and after twelve words without any.  Phrases are normalised (lower case, single spaces) and joined into
 passages of at least `MIN_WORDS` words.  One passage starts at every phrase and
 one ends at every line end, so a copied paragraph is found wherever in a line it
 starts, while short lines that many texts share stay.  Each passage is reduced
@@ -24,19 +24,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pooltrace.llm.common import small_batches, stored
 
-MIN_WORDS = 25
+MIN_WORDS = 20
 
 # Marks that end a phrase: some before white space only, wide ones anywhere.
 _WIDE = "\u3002\uff01\uff1f\uff0c\u3001\uff1b\uff1a"
 _WORD = rf"(?:[^\s{_WIDE}]++[{_WIDE}]*+|[{_WIDE}]++)"
+_FOLLOWED = r"[^\S\n]++(?=\S)"
 _PHRASE = re.compile(
-    rf"[^\S\n]*+(?:{_WORD}(?<![.!?,;:|{_WIDE}])[^\S\n]++(?=\S)){{0,11}}{_WORD}(?:[^\S\n]*+\n)*+"
+    rf"[^\S\n]*+(?:{_WORD}(?<![.!?{_WIDE}]){_FOLLOWED}){{0,3}}(?:{_WORD}(?<![.!?,;:|{_WIDE}]){_FOLLOWED}){{0,8}}{_WORD}(?:[^\S\n]*+\n)*+"
 )
 
 # Scripts without spaces: two characters of Chinese or Japanese count as a word,
@@ -49,7 +50,7 @@ _UNSPACED_WORD = re.compile(
 ROWS_AT_ONCE = 100_000
 
 # Ids travel as text, as pandas would turn long ones into floats beside a null.
-_PASSAGES = "doc_id string, text_hash long, start int, stop int, high long, low long"
+_PASSAGES = "doc_id string, variant long, at long, high long, low long"
 _SPANS = ArrayType(StructType().add("start", "long").add("stop", "long"))
 _CLEANED = StructType().add("text", "string").add("removed", _SPANS)
 
@@ -97,16 +98,16 @@ def _passages(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
 
 def _passages_of(min_words: int):
     def table(found: list[tuple], digests: list[bytes]) -> pd.DataFrame:
-        rows = pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "stop"])
+        rows = pd.DataFrame(found, columns=["doc_id", "variant", "at"])
         rows[["high", "low"]] = np.frombuffer(b"".join(digests), ">i8").reshape(-1, 2).astype(np.int64)
         return rows
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found, digests = [], []
-            for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
+            for doc_id, variant, text in zip(batch["doc_id"], batch["variant"], batch["text"]):
                 for start, stop, passage in _passages(text, min_words):
-                    found.append((doc_id, text_hash, start, stop))
+                    found.append((doc_id, variant, start << 32 | stop))
                     digests.append(xxhash.xxh3_128_digest(passage))
                     if len(found) == ROWS_AT_ONCE:
                         yield table(found, digests)
@@ -116,30 +117,41 @@ def _passages_of(min_words: int):
     return cut
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, text_hash, repeats``: where each document repeats what came before.
+def _variant(docs: DataFrame) -> Column:
+    """What tells texts with one id apart: their hash, or nothing while ids are unique."""
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    return F.lit(0).cast("long") if ids.filter("n > 1").isEmpty() else F.xxhash64("text")
+
+
+def repeated_passages(docs: DataFrame, variant: Column, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, variant, repeats``: where each document repeats what came before.
 
     ``repeats`` lists ``start, stop`` offsets in code points, in order; they may
     overlap.  Documents that repeat nothing have no row.
     """
     small_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("text_hash"), "text").filter("text != ''")
+    texts = docs.select(F.col("doc_id").cast("string"), variant.alias("variant"), "text").filter("text != ''")
     found = texts.mapInPandas(_passages_of(min_words), _PASSAGES)
     passages = stored(found.withColumn("doc_id", F.col("doc_id").cast("long")), "passage-digests")
-    # Ids come first in the order of a struct, but a null id would too.
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start", "stop")
+    # Rows are kept small, as there are many: ``at`` holds start and stop, and a null id is the last.
+    place = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "variant", "at")
     firsts = (
         passages.groupBy("high", "low")
         .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
         .filter("n > 1")
         .select("high", "low", "first")
     )
-    later = passages.join(stored(firsts, "repeated-passages"), ["high", "low"]).filter(~place.eqNullSafe(F.col("first")))
+    later = passages.join(stored(firsts, "repeated-passages"), ["high", "low"]).filter(place != F.col("first"))
+
+    def stop_of(at: Column) -> Column:
+        return at.bitwiseAND(2**32 - 1)
+
     # A passage that overlaps the one that stays loses only what lies behind it.
-    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    start = F.when(same, F.greatest("start", "first.stop")).otherwise(F.col("start")).cast("long")
-    span = F.struct(start.alias("start"), F.col("stop").cast("long").alias("stop"))
-    return later.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(span)).alias("repeats"))
+    start = F.shiftright("at", 32)
+    same = (place["id"] == F.col("first.id")) & (F.col("variant") == F.col("first.variant"))
+    start = F.when(same, F.greatest(start, stop_of(F.col("first.at")))).otherwise(start)
+    span = F.struct(start.alias("start"), stop_of(F.col("at")).alias("stop"))
+    return later.groupBy("doc_id", "variant").agg(F.sort_array(F.collect_set(span)).alias("repeats"))
 
 
 def cut_out(text: str, repeats: list[tuple[int, int]]) -> tuple[str, list[dict]]:
@@ -188,10 +200,11 @@ def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Da
     text are one document and get the same result; rows without an id come
     after all others in the order that decides which passage is first.
     """
-    spans = repeated_passages(docs, min_words).select(
-        F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash"), "repeats"
+    variant = _variant(docs)
+    spans = repeated_passages(docs, variant, min_words).select(
+        F.col("doc_id").alias("cut_id"), F.col("variant").alias("cut_variant"), "repeats"
     )
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("row_hash"))
-    same = F.col("doc.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("row_hash") == F.col("cut_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), variant.alias("row_variant"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("cut_id")) & (F.col("row_variant") == F.col("cut_variant"))
     cleaned = rows.join(spans, same, "left").select("doc", _without(F.col("doc.text"), F.col("repeats")).alias("cleaned"))
     return cleaned.select("doc", "cleaned.text", "cleaned.removed")
