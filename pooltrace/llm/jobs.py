@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 from pooltrace.llm import (
     byte_quality,
     line_dedup,
+    minhash,
     multi_index,
     prefix_tokenizer,
     simhash,
     source_mixing,
     toxic_spans,
+    whitening,
 )
 from pooltrace.llm.common import small_batches
 from pooltrace.sources.tables import load
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 SIMHASH_SHINGLE_WORDS = 3
+MINHASH_SHINGLE_WORDS, MINHASH_PERCENT = 5, 85
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
 NEIGHBOURS = 5
 QUERY_EVERY = 50
+COMPONENTS = 32
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
 MIX = {"weights": (5, 2, 1), "share": 1.5, "max_copies": 2}
 
 
@@ -106,9 +113,45 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by the similarity of its shingles, and whether it stays."""
+    docs = load(spark, data_dir, "documents")
+    groups = minhash.near_duplicate_groups(docs, MINHASH_SHINGLE_WORDS, MINHASH_PERCENT)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with weighted sources takes from every document."""
     mixed = source_mixing.mix(load(spark, data_dir, "documents"), F.struct("doc_id"), **MIX)
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened coordinates of every vector, one row for each of the main components.
+
+    Entries are first turned into whole numbers, so that sums are exact.
+    Vectors that are null or hold a null or non-finite entry take no part.
+    """
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    broken = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = vectors.filter(~broken).withColumn("vector", F.transform("vector", lambda x: F.floor(64 * x) + 1_000_000))
+    found = whitening.main_components(whole, COMPONENTS)
+    if found is None:
+        return spark.createDataFrame([], WHITENED)
+    explained = F.array(*[F.lit(float(v / found.total_variance)) for v in found.variances]).cast("array<double>")
+    rows = whole.select(
+        "vec_id",
+        whitening.deviation(F.col("vector"), found).alias("deviation"),
+        F.posexplode(whitening.whitened(F.col("vector"), found)).alias("place", "whitened"),
+    )
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )

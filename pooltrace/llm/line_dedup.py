@@ -48,9 +48,10 @@ _UNSPACED_WORD = re.compile(
 )
 
 ROWS_AT_ONCE = 100_000
+DIGEST = np.dtype([("high", ">i4"), ("low", ">i8"), ("unused", ">i4")])
 
 # Ids travel as text, as pandas would turn long ones into floats beside a null.
-_PASSAGES = "doc_id string, variant long, at long, high long, low long"
+_PASSAGES = "doc_id string, variant long, at long, high int, low long"
 _SPANS = ArrayType(StructType().add("start", "long").add("stop", "long"))
 _CLEANED = StructType().add("text", "string").add("removed", _SPANS)
 
@@ -99,7 +100,8 @@ def _passages(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
 def _passages_of(min_words: int):
     def table(found: list[tuple], digests: list[bytes]) -> pd.DataFrame:
         rows = pd.DataFrame(found, columns=["doc_id", "variant", "at"])
-        rows[["high", "low"]] = np.frombuffer(b"".join(digests), ">i8").reshape(-1, 2).astype(np.int64)
+        parts = np.frombuffer(b"".join(digests), DIGEST)
+        rows["high"], rows["low"] = parts["high"].astype(np.int32), parts["low"].astype(np.int64)
         return rows
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

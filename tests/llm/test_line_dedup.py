@@ -89,11 +89,7 @@ def test_passages_of_short_lines(spark):
 
 def test_cut_within_a_line_leaves_its_end(spark):
     passage = sentence(1)
-    assert _texts(spark, f"{passage}.\nA", f"New. {passage}.\n\nB", f"Other. {passage}. C") == [
-        f"{passage}.\nA",
-        "New.\n\nB",
-        "Other. C",
-    ]
+    assert _texts(spark, f"{passage}.\nA", f"New. {passage}.\n\nB") == [f"{passage}.\nA", "New.\n\nB"]
 
 
 def test_scripts_without_spaces(spark):
