@@ -11,11 +11,13 @@ from pooltrace.functions.jsonvalue import (
     coerce_count,
     is_json_object,
     json_kind,
+    large_json_kind,
     large_json_members,
     large_json_object,
     once,
     strict_json_object,
     variant_field,
+    whole_name,
 )
 from pooltrace.functions.paths import base_name, date_from_file_name, node_of_path, year_from_path
 from pooltrace.functions.text import drop_replacement_chars, strip_white_space
@@ -39,6 +41,7 @@ __all__ = [
     "iso_instant",
     "MAX_VARIANT_CHARS",
     "json_kind",
+    "large_json_kind",
     "large_json_members",
     "large_json_object",
     "node_of_path",
@@ -51,5 +54,6 @@ __all__ = [
     "utc_date",
     "utc_text",
     "variant_field",
+    "whole_name",
     "year_from_path",
 ]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # Texts up to this length surely fit into a VARIANT.
 MAX_VARIANT_CHARS = 15_000_000
 
+SPLIT_NAME = "\0"
+
 _END = "__end_of_text__"
 _STRICT = {
     "maxStringLen": str(2**31 - 1),
@@ -74,9 +76,49 @@ def large_json_object(text: Column, members: str) -> Column:
     return once(F.from_json(wrapped, schema, _STRICT), checked)
 
 
+def large_json_kind(text: Column, member: str) -> Column:
+    """Name the JSON type of a member of a JSON object of any length, as ``json_kind`` does."""
+
+    def read_as(type_: str) -> Column:
+        return F.from_json(text, f"`{member}` {type_}", _STRICT)[member]
+
+    names = F.map_keys(F.from_json(text, "map<string,string>", _STRICT))
+    return (
+        F.when(read_as(_OBJECT_PROBE).isNotNull(), "object")
+        .when(read_as("array<variant>").isNotNull(), "other")
+        .when(read_as("string").isNull(), F.when(F.array_contains(names, member), "null").otherwise("absent"))
+        # Of what is left, only a string can be too long for a VARIANT.
+        .otherwise(once(read_as("variant"), lambda v: F.when(v.isNull(), "string").otherwise(json_kind(v))))
+    )
+
+
 def large_json_members(text: Column) -> Column:
-    """Members of a JSON object of any length as VARIANTs by name; NULL for other values."""
-    return F.from_json(text, "map<string,variant>", _STRICT)
+    """Members of a JSON object of any length as VARIANTs by name; NULL for other values.
+
+    A member too long for a VARIANT is split: each of its own members stands
+    alone in an object, named by both names with `SPLIT_NAME` between them.
+    Beside such a member, a string that holds an object counts as one.
+    """
+
+    def parts(entry: Column) -> Column:
+        def alone(own: Column) -> Column:
+            name = F.concat(entry["key"], F.lit(SPLIT_NAME), own["key"])
+            return F.struct(name.alias("key"), F.to_variant_object(F.create_map(own["key"], own["value"])).alias("value"))
+
+        short = F.struct(entry["key"].alias("key"), F.try_parse_json(entry["value"]).alias("value"))
+        members = F.map_entries(F.from_json(entry["value"], "map<string,variant>", _STRICT))
+        return F.when(F.char_length(entry["value"]) <= MAX_VARIANT_CHARS, F.array(short)).otherwise(
+            F.coalesce(F.transform(members, alone), F.array())
+        )
+
+    by_text = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
+    split = F.map_from_entries(F.flatten(F.transform(by_text, parts)))
+    return F.coalesce(F.from_json(text, "map<string,variant>", _STRICT), split)
+
+
+def whole_name(name: Column) -> Column:
+    """The name of a member that ``large_json_members`` may have split."""
+    return F.substring_index(name, SPLIT_NAME, 1)
 
 
 def variant_field(v: Column, path: str, type_: str = "variant") -> Column:

@@ -20,12 +20,14 @@ from pooltrace.functions import (
     date_from_file_name,
     is_json_object,
     json_kind,
+    large_json_kind,
     large_json_members,
     large_json_object,
     once,
     strict_json_object,
     strip_white_space,
     variant_field,
+    whole_name,
 )
 from pooltrace.schemas import PROVENANCE_FIELDS, SHREDDED_TX
 
@@ -91,10 +93,8 @@ def _from_long_text(line: Column) -> Column:
     members = ", ".join(f"{name}: variant" for name in _HEAD)
 
     def envelope(e: Column) -> Column:
-        text = e["snapshot"]
-        quoted = F.regexp_like(line, F.lit(r'"snapshot"\s*:\s*"'))
-        kind = F.when(text.isNull(), "absent").when(quoted, "string").otherwise("object")
-        columns = _envelope(*[e[name] for name in _HEAD], kind, F.lit(None).cast("variant"), text)
+        head, kind = [e[name] for name in _HEAD], large_json_kind(line, "snapshot")
+        columns = _envelope(*head, kind, F.lit(None).cast("variant"), e["snapshot"])
         return F.when(e.isNotNull(), columns)
 
     return once(large_json_object(line, f"{members}, snapshot: string"), envelope)
@@ -160,7 +160,7 @@ def with_pool(envelopes: DataFrame) -> DataFrame:
     """Add ``pool``: the senders of its pending and queued group, or NULL if it is unusable."""
     kind, snapshot, text = F.col("snapshot_kind"), F.col("snapshot"), F.col("large_snapshot")
     as_text = variant_field(snapshot, "$", "string")
-    usable = (kind == "object") | (F.char_length(text) <= MAX_SNAPSHOT_STRING_CHARS)
+    usable = (kind == "object") | (kind == "string") & (F.char_length(text) <= MAX_SNAPSHOT_STRING_CHARS)
     pool = (
         F.when(text.isNotNull(), F.when(usable, _large_groups(text)))
         .when(kind == "object", _groups(snapshot))
@@ -190,7 +190,7 @@ def _group_entries() -> Column:
 def union_pool_groups(envelopes: DataFrame) -> DataFrame:
     """One row per usable envelope and object-valued group, with the member count."""
     groups = with_pool(envelopes).select("file_path", "line_no", F.inline(_group_entries()))
-    n_senders = F.size("group").cast("bigint")
+    n_senders = F.size(F.array_distinct(F.transform(F.map_keys("group"), whole_name))).cast("bigint")
     return groups.select("file_path", "line_no", "pool_status", n_senders.alias("n_senders"))
 
 
@@ -215,7 +215,7 @@ def flatten_pool(envelopes: DataFrame) -> DataFrame:
         "line_no",
         "timestamp",
         "pool_status",
-        "sender_key",
+        whole_name(F.col("sender_key")).alias("sender_key"),
         F.explode(variant_field(F.col("sender"), "$", _MEMBER_MAP)).alias("nonce_key", "tx"),
     )
     return txs.filter(is_json_object(F.col("tx")))

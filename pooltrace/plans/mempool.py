@@ -9,6 +9,7 @@ from that output.  Nothing is collected to the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -205,49 +206,31 @@ def build_mempool_tables(
     """
     paths = table_paths(out_root)
     typed = txn.type_transactions(shredded_txs.select(*SHREDDED_TX.fieldNames()))
-    tx_stats = write_partitioned(
-        typed.select(*TRANSACTIONS.fieldNames()),
-        paths.transactions,
-        overwrite=overwrite,
-        observed_metrics={"type4": F.count_if(F.col("is_eip7702") == F.lit(True))},
-    )
-    counts = {
-        "transactions": tx_stats["n_rows"],
-        "type4_transactions": tx_stats["type4"],
-        "snapshots": write_partitioned(
-            txn.build_snapshots(shredded_summaries.select(*SHREDDED_SUMMARY.fieldNames()), typed),
-            paths.snapshots,
-            overwrite=overwrite,
-        ),
-        "authorizations": write_partitioned(
-            txn.explode_authorizations(typed), paths.authorizations, overwrite=overwrite
-        ),
+    summaries = shredded_summaries.select(*SHREDDED_SUMMARY.fieldNames())
+    tables = {
+        "transactions": (typed.select(*TRANSACTIONS.fieldNames()), TRANSACTIONS),
+        "snapshots": (txn.build_snapshots(summaries, typed), SNAPSHOTS),
+        "authorizations": (txn.explode_authorizations(typed), AUTHORIZATIONS),
     }
+    counts, dates = {}, {}
+    for name, (table, _) in tables.items():
+        # One entry for each day of input; a null date is a string too, as sets leave nulls out.
+        day = F.coalesce(F.col("snapshot_date").cast("string"), F.lit(""))
+        metrics = {"dates": F.collect_set(day)}
+        if name == "transactions":
+            metrics["type4"] = F.count_if(F.col("is_eip7702") == F.lit(True))
+        stats = write_partitioned(table, getattr(paths, name), overwrite=overwrite, observed_metrics=metrics)
+        counts[name], dates[name] = stats["n_rows"], {date.fromisoformat(d) if d else None for d in stats.get("dates", [])}
+        if name == "transactions":
+            counts["type4_transactions"] = stats.get("type4", 0)
     if overwrite == "dynamic":
-        _clear_emptied_dates(paths, typed, txn.type_snapshots(shredded_summaries))
+        given = set().union(*dates.values())
+        for name, (_, schema) in tables.items():
+            if given - dates[name]:
+                clear_partitions(shredded_txs.sparkSession, getattr(paths, name), given - dates[name], schema)
     return counts
 
 
-def _clear_emptied_dates(paths: MempoolTables, typed: DataFrame, snapshots: DataFrame) -> None:
-    """Clear what earlier runs left of dates that are in the input but not in a table's new rows.
-
-    Only dates come to the driver, one for each day of input.
-    """
-
-    def dates(rows: DataFrame) -> set:
-        return {r[0] for r in rows.select("snapshot_date").distinct().collect()}
-
-    filled = {
-        "transactions": (dates(typed), TRANSACTIONS),
-        "snapshots": (dates(snapshots), SNAPSHOTS),
-        "authorizations": (dates(txn.explode_authorizations(typed)), AUTHORIZATIONS),
-    }
-    given = set().union(*(own for own, _ in filled.values()))
-    for name, (own, schema) in filled.items():
-        if given - own:
-            clear_partitions(typed.sparkSession, getattr(paths, name), given - own, schema)
-
-
 def read_mempool_table(spark: SparkSession, out_root: str, name: str, partition_column=True):
     schema = {"transactions": TRANSACTIONS, "snapshots": SNAPSHOTS, "authorizations": AUTHORIZATIONS}[
         name

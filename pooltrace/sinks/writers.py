@@ -51,7 +51,7 @@ def write_partitioned(
         .parquet(path)
     )
     if observed_metrics:
-        return {k: int(v or 0) for k, v in obs.get.items()}
+        return {k: v if isinstance(v, list) else int(v or 0) for k, v in obs.get.items()}
     return int(obs.get.get("n_rows", 0))
 
 

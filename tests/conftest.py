@@ -17,6 +17,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("pooltrace-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "10g")  # dump lines of 150 million characters need most of it
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")

@@ -198,6 +198,35 @@ def test_long_lines_give_the_same_rows(spark, sf_small, monkeypatch, report):
     assert expected and result() == expected
 
 
+def test_long_lines_name_the_same_kinds(spark, monkeypatch):
+    prepare(spark)
+    snapshots = ['{"pending":{"snapshot":"x"}}', '"{\\"pending\\":{}}"', '"[1]"', "null", "[1,{}]", "12", "true", '""', "{}"]
+    texts = ['{"timestamp":"t"}', '{"timestamp":{"snapshot":"x"}}', *(f'{{"snapshot":{s},"error":"snapshot"}}' for s in snapshots)]
+    lines = spark.createDataFrame([("f", i, text) for i, text in enumerate(texts)], LINES)
+
+    def kinds():
+        envelopes = env.parsed_envelopes(lines)
+        usable = {r.line_no: r.pool_ok for r in env.normalize_snapshot(envelopes).collect()}
+        return [(r.snapshot_kind, usable[r.line_no]) for r in sorted(envelopes.drop("snapshot").collect(), key=lambda r: r.line_no)]
+
+    short = kinds()
+    assert [k for k, _ in short] == ["absent", "absent", "object", "string", "string", "null", "other", "other", "other", "string", "object"]
+    monkeypatch.setattr(env, "MAX_VARIANT_CHARS", 1)
+    assert kinds() == short
+
+
+def test_sender_too_long_for_a_variant(spark):
+    prepare(spark)
+    tx = """concat('"', i, '":{"hash":"', i, '","input":"', repeat('ab', 50000), '"}')"""
+    long_sender = f"""concat('"A":{{', array_join(transform(sequence(1, 1400), i -> {tx}), ','), '}}')"""
+    line = f"""concat('{{"snapshot":{{"pending":{{', {long_sender}, ',"B":{{"7":{{"hash":"b"}},"8":1}},"C":2}}}}}}')"""
+    lines = spark.range(1).select(F.lit("f").alias("file_path"), "id", F.expr(line).alias("line")).withColumnRenamed("id", "line_no")
+    envelopes = env.parsed_envelopes(lines)
+    found = env.flatten_pool_report(env.flatten_pool(envelopes)).select("sender_key", "nonce_key", "hash").collect()
+    assert sorted(map(tuple, found)) == sorted([("A", str(i), str(i)) for i in range(1, 1401)] + [("B", "7", "b")])
+    assert [r.n_senders for r in env.union_pool_groups(envelopes).collect()] == [3]
+
+
 def test_text_after_an_object_is_rejected(spark):
     prepare(spark)
     texts = ['{"a":1}', '{"a":1} x', '{"a":1}] {"x":2}', '{"a":1}, {"x":2}', "[1]", "{'a':1}"]
