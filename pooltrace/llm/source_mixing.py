@@ -10,8 +10,8 @@ documents each source has of each size.
 
 Rates become whole copies along the sizes of a source, carrying the rounding
 error from one size to the next, so that the words taken from a source miss
-its target by less than its longest document.  One document of about the
-length of that gap is then taken once more or once less.
+its target by less than its longest document.  Documents of fitting lengths are
+then taken once more or once less, until none brings a source closer.
 """
 
 from __future__ import annotations
@@ -131,6 +131,26 @@ def tilts(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
     return state
 
 
+def _closer(counts: DataFrame, max_copies: int) -> DataFrame:
+    """Change how many documents of one size each source gives, so that it meets its target best.
+
+    ``moved`` tells sources that came closer from those that no document brings closer.
+    """
+    source = Window.partitionBy("source_key")
+    size, taken, gap = F.col("size"), F.col("taken"), F.col("gap")
+    room = F.when(gap > 0, F.col("n") * max_copies - taken).otherwise(taken)
+    fitting = F.least(room, F.greatest(F.round(F.abs(gap) / size).cast("long"), F.lit(1)))
+    change = F.struct(F.abs(F.abs(gap) - F.col("fitting") * size).alias("rest"), "fitting", "size")
+    return (
+        counts.withColumn("gap", F.col("target") - F.sum(taken * size).over(source))
+        .withColumn("fitting", F.when(size > 0, fitting))
+        .withColumn("best", F.min(F.when(F.col("fitting") > 0, change)).over(source))
+        .withColumn("moved", F.coalesce(F.col("best.rest") < F.abs(gap), F.lit(False)))
+        .withColumn("taken", taken + F.when(F.col("moved") & (F.col("best.size") == size), F.signum(gap).cast("long") * F.col("fitting")).otherwise(0))
+        .select(counts.columns)
+    )
+
+
 def mix(
     docs: DataFrame, carry: Column, weights: Sequence[float], share: float, max_copies: int
 ) -> DataFrame:
@@ -163,11 +183,7 @@ def mix(
     along = Window.partitionBy("source_key").orderBy("size")
     exact = F.col("n") * F.round(_rate(F.col("tilt"), max_copies) * RATE_UNIT).cast("long")
     half = RATE_UNIT // 2
-    whole = Window.partitionBy("source_key")
-    gap, taken = F.col("gap"), F.col("taken")
-    room = (F.col("size") > 0) & F.when(gap > 0, taken < F.col("n") * max_copies).otherwise(taken > 0)
-    left_over = F.when(room, F.struct(F.abs(F.abs(gap) - F.col("size")).alias("rest"), "size"))
-    rounded = (
+    rounded = stored(
         sizes.join(solved, "source_key")
         .withColumn("exact", exact)
         .withColumn("upto", F.sum("exact").over(along))
@@ -176,25 +192,18 @@ def mix(
             F.floor((F.col("upto") + half) / RATE_UNIT)
             - F.floor((F.col("upto") - F.col("exact") + half) / RATE_UNIT),
         )
-        .withColumn("gap", F.col("target") - F.sum(taken * F.col("size")).over(whole))
-        .withColumn("left_over", left_over)
-        .withColumn("least", F.min("left_over").over(whole))
-        .withColumn(
-            "taken",
-            taken
-            + F.when(
-                (F.col("left_over") == F.col("least")) & (F.col("least.rest") < F.abs(gap)),
-                F.signum(gap).cast("long"),
-            ).otherwise(0),
-        )
-        .select(
-            "source_key",
-            "size",
-            "source_size",
-            "target",
-            F.floor(F.col("taken") / F.col("n")).alias("each"),
-            (F.col("taken") % F.col("n")).alias("extra"),
-        )
+        .select("source_key", "size", "n", "source_size", "target", "taken", F.lit(True).alias("moved")),
+        "mix-counts",
+    )
+    while not rounded.filter("moved").isEmpty():
+        rounded = stored(_closer(rounded, max_copies), "mix-counts")
+    rounded = rounded.select(
+        "source_key",
+        "size",
+        "source_size",
+        "target",
+        F.floor(F.col("taken") / F.col("n")).alias("each"),
+        (F.col("taken") % F.col("n")).alias("extra"),
     )
     by_bucket = Window.partitionBy("source_key", "size").orderBy("bucket")
     counted = cells.withColumn("before", F.sum("n").over(by_bucket) - F.col("n")).drop("n")

@@ -38,7 +38,11 @@ def test_sources_meet_their_targets(spark):
         own = [r for r in found if r.doc.source == source]
         assert {r.source_size for r in own} == {sizes[source]}
         assert abs(own[0].target - target) < 1e-6 * target
-        assert abs(sum(r["size"] * r.copies for r in own) - target) <= 0.01 * target + 5
+        gap = target - sum(r["size"] * r.copies for r in own)
+        assert abs(gap) <= 0.01 * target + 5
+        # No document taken once more or once less brings the source closer.
+        assert all(abs(gap - r["size"]) >= abs(gap) - 1e-6 for r in own if r.copies < 2)
+        assert all(abs(gap + r["size"]) >= abs(gap) - 1e-6 for r in own if r.copies > 0)
     again = mix(docs.repartition(7), F.struct("doc_id", "source"), **MIX).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
 
