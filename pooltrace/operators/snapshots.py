@@ -127,16 +127,23 @@ def pool_churn(txs: DataFrame) -> DataFrame:
         gone.select("node", "place", "tx_hash", "slot.*")
         .join(taken, ["node", "place", "sender", "nonce"], "left")
         .groupBy("node", "place", "tx_hash")
-        .agg(F.max("taken").isNotNull().alias("replaced"), F.min("sender").alias("sender"))
-    )
-    by_sender = left.groupBy("node", "place", "sender").agg(
-        F.count(F.lit(1)).alias("n_left"), F.count_if("replaced").alias("n_replaced")
+        .agg(F.max("taken").isNotNull().alias("replaced"), F.collect_set("sender").alias("senders"))
+    )
+    # A hash counts for each of its senders, but only once in the totals.
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
+    by_sender = (
+        left.select("node", "place", "replaced", F.posexplode_outer("senders").alias("pos", "sender"))
+        .groupBy("node", "place", "sender")
+        .agg(
+            F.count_if(first).alias("n_left"),
+            F.count_if(first & F.col("replaced")).alias("n_replaced"),
+            F.count_if(~F.col("replaced") & F.col("sender").isNotNull()).alias("alone"),
+        )
     )
-    alone = F.when(F.col("sender").isNotNull(), F.col("n_left") - F.col("n_replaced"))
     went = by_sender.groupBy("node", "place").agg(
         F.sum("n_left").alias("n_left"),
         F.sum("n_replaced").alias("n_replaced"),
-        F.max(alone).alias("max_left_one_sender"),
+        F.max("alone").alias("max_left_one_sender"),
     )
     joined = snapshots.join(came, ["node", "place"]).join(went, ["node", "place"], "left")
     counts = ("n_entered", "n_left", "n_replaced", "n_promoted", "max_left_one_sender")

@@ -22,16 +22,20 @@ TXS = (
 
 @pytest.fixture(scope="module")
 def rows():
-    """Made-up observations; a hash keeps its sender and nonce."""
+    """Made-up observations; most hashes keep their sender and nonce, some have two."""
     rng = random.Random(5)
-    hashes = {f"0x{i:02x}": (rng.choice(["0xA", "0xa", "0xB", None]), rng.choice([*range(9), None])) for i in range(60)}
-    hashes[None] = ("0xA", 1)
+
+    def slot():
+        return rng.choice(["0xA", "0xa", "0xB", None]), rng.choice([*range(9), None])
+
+    hashes = {f"0x{i:02x}": [slot() for _ in range(rng.choice([1, 1, 2]))] for i in range(60)}
+    hashes[None] = [("0xA", 1)]
     files = ["/x/node01/a.log", "/x/node01/b.log", "/x/node2/c.log", "/x/other/d.log"]
     made = []
     for _ in range(900):
         h = rng.choice(list(hashes))
         at = rng.choice([*(START + dt.timedelta(seconds=10 * i) for i in range(8)), None])
-        made.append((rng.choice(files), at, h, rng.choice(["pending", "queued"]), *hashes[h]))
+        made.append((rng.choice(files), at, h, rng.choice(["pending", "queued"]), *rng.choice(hashes[h])))
     return made
 
 
