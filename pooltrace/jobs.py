@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pooltrace import session
 from pooltrace import functions as fx
-from pooltrace.operators import analytics, graph, merge, polls, snapshots
+from pooltrace.operators import analytics, graph, intervals, merge, polls, snapshots
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import memstats as ms
 from pooltrace.operators import traces as tr
@@ -503,6 +503,13 @@ def pool_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.pool_churn(typed_transactions(spark, data_dir))
 
 
+def pool_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals in which each node's pool held each transaction, read back from where they are stored."""
+    path = session.work_path(spark, "intervals")
+    intervals.write_intervals(typed_transactions(spark, data_dir), path)
+    return intervals.read_intervals(spark, path)
+
+
 def node_minute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pool, discarded transactions and memory of every node, minute by minute."""
     lines = _node_lines(spark, data_dir)

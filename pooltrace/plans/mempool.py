@@ -8,6 +8,7 @@ from that output.  Nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,15 +39,16 @@ SUMMARY_KIND = "summaries"
 TRANSACTION_KIND = "transactions"
 
 
-def shred_records(envelopes: DataFrame) -> DataFrame:
+def shred_records(envelopes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One summary record per envelope followed by its transaction records.
 
     Summary records have a NULL ``pool_status``.  Columns: ``file_path,
-    line_no, timestamp, pending_count, queued_count, pool_status, tx``.
+    line_no, timestamp, pending_count, queued_count, pool_status, tx`` and those
+    named in ``carry``.
     Senders and transactions are unnested one level at a time, so no row holds
     a second copy of a whole pool.
     """
-    kept = ["file_path", "line_no", "timestamp", "pending_count", "queued_count"]
+    kept = ["file_path", "line_no", "timestamp", "pending_count", "queued_count", *carry]
     groups = [
         F.struct(F.lit(g).alias("pool_status"), F.col("pool")[g].alias("group")) for g in env.POOL_GROUPS
     ]
@@ -141,8 +143,8 @@ def write_shredded(records: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def stage_records(records: DataFrame, out_dir: str) -> tuple[str, str, int]:
-    """Write shredded rows as Parquet, both kinds in one pass.
+def stage_records(records: DataFrame, out_dir: str, carry: Sequence[str] = ()) -> tuple[str, str, int]:
+    """Write shredded rows as Parquet, both kinds in one pass, with the columns named in ``carry``.
 
     Returns the transaction and summary paths and the number of transaction
     records, counted during the write.
@@ -154,6 +156,7 @@ def stage_records(records: DataFrame, out_dir: str) -> tuple[str, str, int]:
         "queued_count",
         F.col("file_path").alias("original_source_file"),
         *env.transaction_columns(),
+        *carry,
     )
     obs = Observation("staged_records")
     staged = staged.observe(obs, F.count_if(F.col("kind") == TRANSACTION_KIND).alias("txs"))

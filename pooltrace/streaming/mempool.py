@@ -12,35 +12,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from pooltrace.functions import decode_hex_int, iso_instant, utc_date
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import transactions as txn
-from pooltrace.plans.mempool import line_snapshots, shred_records
-from pooltrace.schemas import SNAPSHOTS, TRANSACTIONS
+from pooltrace.plans.mempool import SUMMARY_KIND, TRANSACTION_KIND, shred_records, stage_records
+from pooltrace.schemas import SHREDDED_SUMMARY, SHREDDED_TX, SNAPSHOTS, TRANSACTIONS
+from pooltrace.sinks.writers import read_table
 from pooltrace.streaming.common import start
 
+STAGED = StructType([*SHREDDED_TX, *SHREDDED_SUMMARY]).add("line_id", "long").add("kind", "string")
+
 
 def process_batch(lines: DataFrame, batch_id: int, out_root: str) -> None:
-    """Write one micro-batch of dump lines into the three tables."""
-    envelopes = env.parsed_envelopes(env.read_dump_lines(lines)).persist()
-    try:
-        records = shred_records(envelopes)
-        typed = txn.type_transactions(
-            records.filter(F.col("pool_status").isNotNull()).select(*env.transaction_columns())
-        )
-        outputs = {
-            "transactions": typed.select(*TRANSACTIONS.fieldNames()),
-            "snapshots": line_snapshots(envelopes).select(*SNAPSHOTS.fieldNames()),
-            "authorizations": txn.explode_authorizations(typed),
-        }
-        for name, df in outputs.items():
-            (
-                df.write.mode("overwrite")
-                .partitionBy("snapshot_date")
-                .parquet(f"{out_root.rstrip('/')}/{name}/batch_id={batch_id}")
-            )
-    finally:
-        envelopes.unpersist()
+    """Write one micro-batch of dump lines into the three tables.
+
+    Pools are unnested once, into a staging folder that every batch overwrites.
+    Set-code transactions are counted by line, as repeated lines are snapshots
+    of their own.
+    """
+    root, spark = out_root.rstrip("/"), lines.sparkSession
+    envelopes = env.parsed_envelopes(env.read_dump_lines(lines)).withColumn("line_id", F.monotonically_increasing_id())
+    stage_records(shred_records(envelopes, ["line_id"]), f"{root}/_shredded", ["line_id"])
+    staged = read_table(spark, f"{root}/_shredded", STAGED, partition_col="kind")
+    txs = staged.filter(F.col("kind") == TRANSACTION_KIND)
+    typed = txn.type_transactions(txs.select(*SHREDDED_TX.fieldNames()))
+    set_code = txs.filter(decode_hex_int(F.col("type")) == 4).groupBy("line_id").agg(F.count(F.lit(1)).alias("type4_tx_count"))
+    counted = staged.filter(F.col("kind") == SUMMARY_KIND).join(set_code, "line_id", "left")
+    at = iso_instant(F.col("snapshot_timestamp"))
+    summaries = counted.withColumns(
+        {"snapshot_timestamp": at, "snapshot_date": utc_date(at), "type4_tx_count": F.coalesce("type4_tx_count", F.lit(0).cast("long"))}
+    )
+    outputs = {
+        "transactions": typed.select(*TRANSACTIONS.fieldNames()),
+        "snapshots": summaries.select(*SNAPSHOTS.fieldNames()),
+        "authorizations": txn.explode_authorizations(typed),
+    }
+    for name, df in outputs.items():
+        df.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{root}/{name}/batch_id={batch_id}")
 
 
 def stream_mempool(

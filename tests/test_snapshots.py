@@ -10,6 +10,7 @@ import pytest
 
 from pooltrace import jobs
 from pooltrace.operators import analytics
+from pooltrace.operators.intervals import read_intervals, rebuilt_snapshots, write_intervals
 from pooltrace.operators.snapshots import nonce_gaps, pool_churn, snapshot_reconciliation
 from pooltrace.plans import memstats as memstats_plan
 
@@ -74,6 +75,30 @@ def test_pool_churn(spark, rows):
     assert {tuple(r[:2]): tuple(r[2:]) for r in found} == expected
 
 
+def test_pool_intervals(spark, rows, tmp_path):
+    snapshots, held = defaultdict(set), defaultdict(set)
+    for path, at, h, status, *_ in rows:
+        if at and h:
+            snapshots[_node(path)].add(at)
+            held[_node(path), h, status].add(at)
+    expected = set()
+    for (node, h, status), instants in held.items():
+        run = []
+        for at in [*sorted(snapshots[node]), None]:
+            if at in instants:
+                run.append(at)
+            elif run:
+                expected.add((node, h, status, run[0], run[-1], len(run)))
+                run = []
+    txs = spark.createDataFrame(rows, TXS)
+    write_intervals(txs, str(tmp_path / "pools"))
+    found = read_intervals(spark, str(tmp_path / "pools")).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    rebuilt = rebuilt_snapshots(spark, str(tmp_path / "pools")).select(txs.columns).collect()
+    stored = {r for r in rows if r[1] and r[2]}
+    assert len(rebuilt) == len(stored) and set(map(tuple, rebuilt)) == stored
+
+
 def test_nonce_gaps(spark, rows):
     present = defaultdict(set)
     for path, at, _, _, sender, nonce in rows:
