@@ -7,8 +7,7 @@ give one probability.  Long documents are read in pieces, so memory does not
 grow with their length.
 
 The network learns on the driver from a bounded sample of labelled documents
-(`MAX_ROWS_PER_CLASS` of each class, `MAX_TRAINING_CHUNKS` chunks spread over
-each), and only its weights, about 10 KB, travel to the executors.
+(`MAX_ROWS_PER_CLASS` of each class), whose texts it reads whole, and only its weights, about 10 KB, travel to the executors.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ GAP = bytes(WIDTH - 1)
 PIECE = 1 << 19  # bytes of text looked at together
 
 MAX_ROWS_PER_CLASS = 3000
-MAX_TRAINING_CHUNKS = 24
 TRAINING_STEPS = 1000
 BATCH = 24
 LEARNING_RATE = 0.004
@@ -208,15 +206,6 @@ class ByteNetwork:
         self.weights = {name: value.astype(np.float32) for name, value in average.items()}
 
 
-def _spread(text: str, max_chunks: int) -> bytes:
-    """A text's bytes, or at most so many chunks spread evenly over them."""
-    data, size = text.encode("utf-8", "replace"), CHUNK * SEGMENT
-    if len(data) <= max_chunks * size:
-        return data
-    starts = np.linspace(0, len(data) - size, max_chunks).astype(int)
-    return b"".join(data[i : i + size] for i in starts)
-
-
 def trained_network(
     docs: DataFrame,
     labels: DataFrame,
@@ -229,20 +218,15 @@ def trained_network(
     Training sees both classes equally often; scores are then set right for
     how frequent they are.  None if there is no text of one class.
     """
-
-    @F.pandas_udf("binary")
-    def spread(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _spread(t, MAX_TRAINING_CHUNKS))
-
     small_batches(docs.sparkSession)
     counts = {r[0]: r[1] for r in labels.filter(learn).groupBy(label).count().collect()}
     sample = balanced_sample(docs, labels, label, learn, max_rows_per_class)
-    rows = sorted(sample.select("doc_id", "label", spread("text").alias("bytes")).collect())
+    rows = sorted(sample.collect(), key=lambda r: (r.doc_id, r.label, r.text))
     truth = np.array([r.label for r in rows])
     if len(set(truth.tolist())) < 2:
         return None
     network = ByteNetwork()
-    network.fit([bytes(r.bytes) for r in rows], truth)
+    network.fit([r.text.encode("utf-8", "replace") for r in rows], truth)
     network.prior = float(np.log(counts[1] / counts[0]))
     return network
 

@@ -25,7 +25,6 @@ from pyspark.sql.window import Window
 from pooltrace.llm.common import stored
 
 CENTROIDS = 48
-MIN_CANDIDATES = 5000
 MIN_SHARE = 0.45
 MAX_SAMPLE = 20_000
 ROUNDS = 12
@@ -128,7 +127,6 @@ def nearest(
     queries: DataFrame,
     count: int,
     centroids: int = CENTROIDS,
-    min_candidates: int = MIN_CANDIDATES,
     min_share: float = MIN_SHARE,
     max_sample: int = MAX_SAMPLE,
 ) -> DataFrame:
@@ -139,7 +137,7 @@ def nearest(
     with its own id.  ``score`` is the cosine in double precision, and of
     equal scores the smaller ``vec_id`` comes first.  Vectors without a
     direction take no part and neither do rows without an id.  A query visits
-    at least ``min_candidates`` vectors and the share ``min_share`` of all.
+    at least ``count`` others and the share ``min_share`` of all vectors.
     Vectors with little structure need a large share for a good recall, those
     in clear groups far less.  Centroids are
     fitted to at most ``max_sample`` vectors; every vector is indexed.
@@ -169,7 +167,7 @@ def nearest(
     for row in entries.groupBy("cell").count().collect():
         sizes[row["cell"]] = row["count"]
 
-    enough = max(min_candidates, int(np.ceil(min_share * sizes.sum())))
+    enough = max(count + 1, int(np.ceil(min_share * sizes.sum())))
 
     @F.pandas_udf("array<int>")
     def walk(rows: pd.Series) -> pd.Series:

@@ -11,7 +11,7 @@ first: toxic are those whose form or first letters turn up in toxic documents
 far too often for chance and hardly ever in clean ones.
 
 Everything is learnt on the driver from a bounded sample of labelled documents
-(`MAX_ROWS_PER_CLASS` of each class, `MAX_TRAINING_CHARS` characters of each).
+(`MAX_ROWS_PER_CLASS` of each class), whose texts it reads whole.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ MAX_CLEAN_SHARE = 0.1
 MIN_DOCUMENTS = 3
 
 MAX_ROWS_PER_CLASS = 1200
-MAX_TRAINING_CHARS = 5_000
 TRAINING_STEPS = 40
 LEARNING_RATE = 0.3
 DECAY = 1e-3
@@ -259,14 +258,6 @@ def toxic_signs(found: list[list[str]], labels: np.ndarray) -> set[str]:
     return {e for e, n in candidates.items() if n >= needed and in_clean[e] <= MAX_CLEAN_SHARE * n}
 
 
-def _spread(text: str, size: int) -> str:
-    """A text, or five parts of it, evenly spread, of ``size`` characters in all."""
-    if len(text) <= size:
-        return text
-    part = size // 5
-    return " ".join(text[i : i + part] for i in np.linspace(0, len(text) - part, 5).astype(int))
-
-
 def trained_tagger(
     docs: DataFrame,
     labels: DataFrame,
@@ -278,15 +269,10 @@ def trained_tagger(
 
     None if there is no text of one class.
     """
-
-    @F.pandas_udf("string")
-    def spread(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _spread(t, MAX_TRAINING_CHARS))
-
     small_batches(docs.sparkSession)
     counts = {r[0]: r[1] for r in labels.filter(learn).groupBy(label).count().collect()}
     sample = balanced_sample(docs, labels, label, learn, max_rows_per_class)
-    rows = sorted(sample.select("doc_id", "label", spread("text").alias("text")).collect())
+    rows = sorted(sample.collect(), key=lambda r: (r.doc_id, r.label, r.text))
     truth = np.array([r.label for r in rows])
     if len(set(truth.tolist())) < 2:
         return None

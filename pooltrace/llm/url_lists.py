@@ -19,7 +19,6 @@ from pyspark.sql.window import Window
 from pooltrace.llm.common import stored
 
 ADDRESS = r"(?i)^(?:[a-z][a-z0-9+.-]*://)?+(?:[^/?#@]*@)?([^/?#:\s]+)(?::\d*)?([^?#\s]*)"
-MAX_HOST_CHARS = 253  # the longest name that DNS knows
 
 
 def page_address(url: Column) -> Column:
@@ -34,10 +33,9 @@ def covering_addresses(url: Column) -> Column:
     page = page_address(url)
     host = F.substring_index(page, "/", 1)
     parts = F.split(host, r"\.")
-    above = F.transform(
+    hosts = F.transform(
         F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), ".")
     )
-    hosts = F.when(F.length(host) <= MAX_HOST_CHARS, above).otherwise(F.array().cast("array<string>"))
     return F.when(page.isNotNull(), F.array_distinct(F.array_append(hosts, page)))
 
 

@@ -35,6 +35,7 @@ from pooltrace.llm.common import small_batches, stored
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PACKAGE_BYTES = 64 << 20
 PACKAGE_RECORDS = 50_000
+READ_BYTES = 4 << 20
 COMPRESSION = 5
 UNDATED = "1970-01-01T00:00:00Z"
 UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -264,6 +265,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
     are dealt out by their place, so one large package keeps many tasks busy.
     """
     small_batches(packages.sparkSession)
-    places = packages.select("package").mapInPandas(_places, PLACES)
-    spread = places.repartitionByRange("package", "start").sortWithinPartitions("package", "start")
+    places = stored(packages.select("package").mapInPandas(_places, PLACES), "record-places")
+    # Places are small, so Spark is told how many tasks their records are worth.
+    size = places.agg(F.sum("length")).first()[0] or 0
+    spread = places.repartitionByRange(size // READ_BYTES + 1, "package", "start").sortWithinPartitions("package", "start")
     return spread.mapInPandas(_records, RECORDS)

@@ -36,7 +36,7 @@ def test_recall(spark, monkeypatch):
     monkeypatch.setattr(multi_index, "BLOCK", 100)
     rows = dict(enumerate(_vectors(3000)))
     table = spark.createDataFrame([(i, r.tolist()) for i, r in rows.items()], SCHEMA)
-    found = _search(table, table.filter("vec_id % 50 = 0"), 5, centroids=12, min_candidates=700, min_share=0.2)
+    found = _search(table, table.filter("vec_id % 50 = 0"), 5, centroids=12, min_share=0.24)
     hits = 0
     for query, neighbours in found.items():
         best, scores = _exact(rows, query, 5)

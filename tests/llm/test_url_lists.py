@@ -18,7 +18,7 @@ def test_addresses(spark):
         "http://": None,
         "": None,
         None: None,
-        "http://" + "a." * 200 + "com/": {"a." * 200 + "com"},
+        "http://" + "a." * 200 + "com/": {"a." * n + "com" for n in range(201)},
     }
     rows = spark.createDataFrame([(u,) for u in urls], "url string")
     for row in rows.select("url", covering_addresses(F.col("url")).alias("found")).collect():
