@@ -139,7 +139,7 @@ def _one_row_per_text(docs: DataFrame) -> DataFrame:
         return docs
     same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
     rows = docs.join(repeated, same, "left_semi")
-    chosen = rows.groupBy("doc_id", F.xxhash64("text")).agg(F.first(F.struct("*")).alias("row"))
+    chosen = rows.groupBy("doc_id", F.xxhash64("text")).agg(F.min_by(F.struct("*"), F.xxhash64("*")).alias("row"))
     return docs.join(repeated, same, "left_anti").unionByName(chosen.select("row.*"))
 
 
