@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-import tempfile
 
 from pooltrace.operators import analytics, graph, merge
 from pooltrace.operators.memstats import project_memstats_rpc
@@ -146,4 +145,3 @@ def test_stage_like_scratch_is_unique(spark):
     from pooltrace.session import work_path
 
     assert work_path(spark, "x") != work_path(spark, "x")
-    assert tempfile.gettempdir()
