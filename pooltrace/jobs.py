@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pooltrace import session
 from pooltrace import functions as fx
-from pooltrace.operators import analytics, graph, intervals, merge, polls, snapshots
+from pooltrace.operators import analytics, graph, intervals, levels, merge, polls, sketches, snapshots, templates
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import memstats as ms
 from pooltrace.operators import traces as tr
@@ -23,6 +23,7 @@ from pooltrace.plans import mempool as mempool_plan
 from pooltrace.plans import memstats as memstats_plan
 from pooltrace.plans import panel
 from pooltrace.plans import traces as traces_plan
+from pooltrace.rules import OTHER_REJECTION
 from pooltrace.schemas import (
     AUTHORIZATIONS,
     GETH_METRICS,
@@ -377,6 +378,13 @@ def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_daily_distincts(typed_transactions(spark, data_dir))
 
 
+def distinct_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct transactions and senders of every range of days, from stored daily sketches."""
+    path = session.work_path(spark, "daily-sketches")
+    sketches.store_daily_sketches(typed_transactions(spark, data_dir), path)
+    return sketches.distincts_of_ranges(spark, path)
+
+
 def approx_fee_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched daily fee quantiles."""
     return analytics.approx_fee_quantiles(typed_transactions(spark, data_dir))
@@ -538,6 +546,24 @@ def rejection_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rejection_spikes(trace_metrics_summary(spark, data_dir))
 
 
+def rejection_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message templates of the rejections that no rule names."""
+    events = tr.classify_events(tr.parse_trace_lines(_trace_lines(spark, data_dir)))
+    unnamed = tr.classify_rejections(events).filter(F.col("metric_name") == OTHER_REJECTION)
+    return templates.rejection_templates(unnamed)
+
+
+def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly memory use and rejections of every node."""
+    lines = _node_lines(spark, data_dir)
+    return levels.hourly_series(memstats_plan.valid_samples(lines), traces_plan.classified_events(lines))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting levels of every node's hourly memory use and rejections."""
+    return levels.level_shifts(hourly_series(spark, data_dir))
+
+
 def memory_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly roll-up of the memory series."""
     return analytics.memory_hourly(memstats_plan.memstats_table(_node_lines(spark, data_dir)))
