@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pooltrace import session
 from pooltrace import functions as fx
-from pooltrace.operators import analytics, graph, intervals, levels, merge, polls, sketches, snapshots, templates
+from pooltrace.operators import analytics, fields, graph, intervals, levels, merge, polls, sketches, snapshots, templates
 from pooltrace.operators import envelopes as env
 from pooltrace.operators import memstats as ms
 from pooltrace.operators import traces as tr
@@ -104,6 +104,11 @@ def snapshot_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return env.snapshot_summaries(_envelopes(spark, data_dir))
 
 
+def dump_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the dumps with its JSON types and first and last day."""
+    return fields.dump_field_drift(_dump_lines(spark, data_dir))
+
+
 def shred_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten dumps to gzip JSON lines and return the transactions read back."""
     out = session.work_path(spark, "shredded")
