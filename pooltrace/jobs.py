@@ -534,6 +534,11 @@ def node_minute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def set_code_load_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of set-code transactions in the pool with later memory use and rejections."""
+    return panel.set_code_load_effects(typed_transactions(spark, data_dir), node_minute_panel(spark, data_dir))
+
+
 def pool_size_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute pool size from snapshot summaries."""
     return analytics.pool_size_series(type_snapshots(spark, data_dir))
