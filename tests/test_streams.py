@@ -10,7 +10,7 @@ from pooltrace.operators.transactions import type_transactions
 from pooltrace.plans.mempool import build_mempool_tables, read_mempool_table
 from pooltrace.schemas import LINES, SHREDDED_SUMMARY, SHREDDED_TX
 from pooltrace.session import prepare
-from pooltrace.streaming import collector, common, memstats, setcode, traces
+from pooltrace.streaming import collector, common, memstats, mempool, setcode, traces
 
 NOW = {"availableNow": True}
 
@@ -104,3 +104,11 @@ def test_a_rerun_day_keeps_no_old_authorizations(spark, tmp_path):
     left = read_mempool_table(spark, str(tmp_path), "authorizations")
     assert [tuple(r) for r in left.groupBy(F.col("snapshot_date").cast("string")).count().collect()] == [("2025-05-05", 2)]
     assert read_mempool_table(spark, str(tmp_path), "transactions").count() == 2
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    prepare(spark)
+    lines = spark.range(40).selectExpr("'/n/mempool_2025-05-04.json' file_path", "id line_no", """'{"timestamp":"2025-05-04T10:00:00+00:00","snapshot":{}}' line""")
+    mempool.process_batch(lines.coalesce(1), 0, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/snapshots").count() == 40
+    assert len(list(tmp_path.glob("_shredded/kind=summaries/*.parquet"))) > 1
