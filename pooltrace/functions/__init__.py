@@ -20,7 +20,7 @@ from pooltrace.functions.jsonvalue import (
     whole_name,
 )
 from pooltrace.functions.paths import base_name, date_from_file_name, node_of_path, year_from_path
-from pooltrace.functions.text import drop_replacement_chars, strip_white_space
+from pooltrace.functions.text import drop_replacement_chars, strip_long_text, strip_white_space
 from pooltrace.functions.timestamps import (
     iso_instant,
     label_instant,
@@ -49,6 +49,7 @@ __all__ = [
     "label_instant",
     "minute_label_instant",
     "strict_json_object",
+    "strip_long_text",
     "strip_white_space",
     "truncate_utc",
     "utc_date",

@@ -66,6 +66,7 @@ def test_strip_white_space_matches_python(spark):
     # Made-up lines with assorted Unicode spacing around and inside them.
     values = ["  a b  ", "\t　x ", " \u0085y\x1c", "", "   ", "z"]
     assert _one_col(spark, values, fx.strip_white_space) == [v.strip() for v in values]
+    assert _one_col(spark, values, fx.strip_long_text) == [v.strip() for v in values]
 
 
 def test_base_name_keeps_text(spark):
