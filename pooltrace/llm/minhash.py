@@ -10,7 +10,8 @@ similarity of 0.85, one pair in about 100,000 is farther apart.
 What meets and is near by signature forms clusters.  Within these, the full
 sets of shingles are compared, and only links that join what is not joined yet
 are returned, so no table holds the pairs of a cluster.  Keys and clusters of
-more than `BLOCK` texts are compared block by block in different tasks.
+more than `BLOCK` texts are compared block by block in different tasks.  Texts
+outside of clusters are never moved between tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pooltrace.llm.common import small_batches, stored
@@ -30,6 +31,7 @@ CHUNKS, SYMBOLS, SYMBOL_BITS = 12, 5, 12
 MAX_APART = 2 * CHUNKS - 1
 BLOCK = 256
 COLUMNS_AT_ONCE = 4096
+MARKS = 1 << 26
 PERMUTATIONS = np.random.default_rng(0).integers(1, 2**63, (2, CHUNKS * SYMBOLS)).astype(np.uint64)
 
 SKETCH = "struct<node: bigint, n_shingles: bigint, chunks: array<bigint>>"
@@ -155,13 +157,13 @@ def _links_within(groups: DataFrame, near: Callable[[pd.DataFrame], np.ndarray])
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
-    """Add ``part, other`` to ``key, node``, so that all members of a key meet in groups of bounded size."""
+    """Add ``part, other`` to ``key, node, ...``, so that all members of a key meet in groups of bounded size."""
     blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).filter("blocks > 1")
     placed = members.join(blocks, "key", "left").select(
-        "key", "node", F.coalesce("blocks", F.lit(1)).alias("blocks"), F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int").alias("own")
+        *members.columns, F.coalesce("blocks", F.lit(1)).alias("blocks"), F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int").alias("own")
     )
-    others = placed.select("key", "node", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    return others.select("key", "node", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
+    others = placed.select(*members.columns, "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
+    return others.select(*members.columns, F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
 
 
 def _keys(nodes: DataFrame) -> DataFrame:
@@ -173,20 +175,43 @@ def _keys(nodes: DataFrame) -> DataFrame:
     )
 
 
-def similar_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _perhaps_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id, text_hash`` are in ``wanted``, and a few others.
+
+    Every task gets a map of `MARKS` bits at most that marks the wanted rows, so
+    rows are left out where they are read and a join has little to move.
+    """
+    mark = (F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(MARKS)) + 1).alias("mark")
+    marks = wanted.select(mark).groupBy(F.bitmap_bucket_number("mark").alias("bucket"))
+    bits = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    marked = docs.select("*", mark).withColumn("bucket", F.bitmap_bucket_number("mark")).join(F.broadcast(bits), "bucket")
+    byte = "cast(conv(hex(substring(bits, cast(bitmap_bit_position(mark) div 8 as int) + 1, 1)), 16, 10) as bigint)"
+    return marked.filter(f"getbit({byte}, cast(bitmap_bit_position(mark) % 8 as int)) = 1").select(docs.columns)
+
+
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``key, part, other, node, text`` for ``members(key, node, doc_id, text_hash)``."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = _perhaps_wanted(docs, members).select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"), "text")
+    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
+    return _in_blocks(members).join(texts, same).select("key", "part", "other", "node", "text")
+
+
+def similar_nodes(nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``src, dst``: links that connect all sets of at least ``percent`` similarity.
 
-    ``nodes`` holds ``node, chunks`` of distinct sets, ``texts`` a ``text`` for
-    every ``node``.  Each link joins two sets that are similar enough.
+    ``nodes`` holds ``node, chunks`` of distinct sets, and the ``doc_id`` and
+    ``text_hash`` of a row of ``docs`` that has the set.  Each link joins two sets
+    that are similar enough.
     """
-    keys = _keys(nodes)
-    crowded = stored(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "minhash-keys")
-    met = stored(keys.join(crowded.select("key"), "key", "left_semi"), "minhash-meetings")
-    near = _links_within(_in_blocks(met).join(nodes, "node"), _near_signatures)
+    keys = _keys(nodes).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    met = stored(keys.filter("n > 1").select("key", "node"), "minhash-meetings")
+    near = _links_within(_in_blocks(met).join(nodes.select("node", "chunks"), "node"), _near_signatures)
     clusters = component_labels(near)
     centres = clusters.select(F.col("component_id").alias("vertex"), "component_id").distinct()
-    members = stored(clusters.unionByName(centres).selectExpr("component_id as key", "vertex as node"), "minhash-clusters")
-    return _links_within(_in_blocks(members).join(texts, "node"), _similar_sets(words, percent))
+    members = clusters.unionByName(centres).selectExpr("component_id as key", "vertex as node")
+    members = stored(members.join(nodes.select("node", "doc_id", "text_hash"), "node").select("key", "node", "doc_id", "text_hash"), "minhash-clusters")
+    return _links_within(_with_texts(members, docs), _similar_sets(words, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -213,10 +238,7 @@ def near_duplicate_groups(docs: DataFrame, words: int, percent: int) -> DataFram
         .agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "text_hash")).alias("from"), F.first("chunks").alias("chunks")),
         "minhash-nodes",
     )
-    wanted = nodes.select("node", F.col("from.doc_id").alias("from_id"), F.col("from.text_hash").alias("from_hash"))
-    same = docs["doc_id"].eqNullSafe(F.col("from_id")) & (F.xxhash64(docs["text"]) == F.col("from_hash"))
-    texts = docs.join(wanted, same).select("node", docs["text"])
-    links = similar_nodes(nodes.select("node", "chunks"), texts, words, percent)
+    links = similar_nodes(nodes.select("node", "chunks", "from.*"), docs, words, percent)
     labels = component_labels(links).withColumnRenamed("vertex", "node")
     centre = F.coalesce("component_id", "node").alias("centre")
     linked = nodes.select("node", "first").join(labels, "node", "left").select("node", "first", centre)

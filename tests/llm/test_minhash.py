@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from pooltrace.llm.minhash import near_duplicate_groups, shingles, signature
+from pooltrace.llm.minhash import _perhaps_wanted, near_duplicate_groups, shingles, signature
 from tests.llm.documents import no_documents, odd_documents, sentence
 
 
@@ -52,6 +52,15 @@ def test_signatures_differ_as_sets_do():
     assert 9 <= len(apart) <= 30  # of 60 symbols, 18 on average
 
 
+def test_few_rows_are_moved_for_the_wanted_ones(spark):
+    docs = spark.range(20_000).selectExpr("nullif(id, 7) as doc_id", "id * id as text_hash", "'text' as text")
+    wanted = docs.filter("text_hash % 49 = 0").select("doc_id", "text_hash")
+    found = _perhaps_wanted(docs, wanted)
+    assert found.columns == docs.columns
+    assert wanted.exceptAll(found.select(wanted.columns)).isEmpty()
+    assert wanted.count() <= found.count() < wanted.count() + 20
+
+
 def test_odd_documents(spark):
     groups = near_duplicate_groups(odd_documents(spark), 5, 85).collect()
     assert len(groups) == 12
